@@ -25,7 +25,7 @@ from citespark.operators import units as U
 from citespark.operators.classifier import learned_department_classifier as _learned
 from citespark.operators.ingest import INGESTED_WORK_COLUMNS
 from citespark.plans.catalog import Catalog
-from citespark.session import materialize
+from citespark.session import materialize, scratch_path
 
 STAT_COLUMNS = ("work_id", "is_oa", "cited_by_count", "issn_l")
 LIVE_COLUMNS = (
@@ -464,3 +464,41 @@ def footnote_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     u = UnitReports(spark, data_dir)
     return U.book_funnel(u.classed, u.c.home_authorships, u.a.classification, u.window)
+
+
+# ---- streaming ----------------------------------------------------------------------------------
+
+
+def _landing(data_dir: str, name: str) -> str:
+    """A glob naming the landed table, whether it is one file or a folder of parts.
+
+    A file stream needs a folder or a glob; the one-character class keeps the
+    pattern from matching anything but the table itself.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def incremental_works_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from citespark.streaming import jobs as S
+
+    return S.incremental_works_ingest(spark, _landing(data_dir, "works"), scratch_path(spark, "incremental_works_ingest"))
+
+
+def streaming_cited_works_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from citespark.streaming import jobs as S
+
+    return S.cited_works_upsert(spark, _landing(data_dir, "cited_works"), scratch_path(spark, "cited_works_upsert"))
+
+
+def streaming_works_by_journal_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from citespark.streaming import jobs as S
+
+    root = scratch_path(spark, "streaming_works_by_journal_year")
+    return S.streaming_works_by_journal_year(spark, _landing(data_dir, "works"), root)
+
+
+def fetch_progress_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from citespark.streaming import jobs as S
+
+    root = scratch_path(spark, "fetch_progress_by_day")
+    return S.fetch_progress_by_day(spark, _landing(data_dir, "works"), _landing(data_dir, "cited_works"), root)

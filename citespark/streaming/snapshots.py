@@ -1,0 +1,78 @@
+"""Versioned result tables written by streaming micro-batches.
+
+A micro-batch ``N`` reads the latest committed version before ``N``, folds the
+batch into it and writes version ``N`` (one folder per table under
+``<root>/v=<N>``), then writes a commit marker.  Readers only see committed
+versions.  A batch replayed after a failure either finds its version
+committed and does nothing, or rewrites it from the same inputs, so results
+are exactly-once whatever the sink saw before the failure.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MARKER = "_commit"
+
+
+class SnapshotStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _dir(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
+
+    def committed_versions(self) -> list[int]:
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self._dir(int(name[2:]))}/{_MARKER}/_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def latest(self, before: int | None = None) -> int | None:
+        versions = [v for v in self.committed_versions() if before is None or v < before]
+        return versions[-1] if versions else None
+
+    def read(self, table: str, version: int | None = None) -> DataFrame | None:
+        v = self.latest() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self._dir(v)}/{table}")
+
+    def commit(self, version: int, tables: dict[str, DataFrame]) -> None:
+        base = self._dir(version)
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
+        self.spark.createDataFrame([(version,)], "version long").write.mode("overwrite").json(f"{base}/{_MARKER}")
+
+
+def fold_batches(store: SnapshotStore, step):
+    """A ``foreachBatch`` function: ``step(previous_tables_or_None, batch_df) -> tables`` per micro-batch."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in store.committed_versions():
+            return
+        prev = store.latest(before=batch_id)
+        step_input = None if prev is None else _Tables(store, prev)
+        store.commit(batch_id, step(step_input, batch))
+
+    return run
+
+
+class _Tables:
+    def __init__(self, store: SnapshotStore, version: int):
+        self.store, self.version = store, version
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.store.read(name, self.version)
