@@ -53,14 +53,19 @@ def metadata_per_issn(metadata: DataFrame) -> DataFrame:
     return usable.groupBy("issn_l").agg(best).select("issn_l", *[F.col(f"m.{c}").alias(c) for c in METADATA])
 
 
-def merge_journal_metadata(summary: DataFrame, metadata: DataFrame, check_nonempty: bool = True) -> DataFrame:
+def merge_journal_metadata(
+    summary: DataFrame, metadata: DataFrame, check_nonempty: bool = True, source_records: DataFrame | None = None
+) -> DataFrame:
     """The summary with publisher, source type and subjects attached; the row count never changes.
 
     Stale metadata columns already on the summary are dropped first, so
     merging twice gives the same rows.  An empty metadata table is an error:
-    it means the fetch step did not run.
+    it means the fetch step did not run.  The check reads one row of
+    ``source_records`` (the landed records the metadata came from) when given,
+    which is cheaper than evaluating the flattened table.
     """
-    if check_nonempty and metadata.limit(1).count() == 0:
+    probe = metadata if source_records is None else source_records
+    if check_nonempty and probe.limit(1).count() == 0:
         raise ValueError("no journal metadata records: run the source fetch before merging")
     base = summary.drop(*[c for c in METADATA + ("has_metadata",) if c in summary.columns])
     meta = metadata_per_issn(metadata).withColumn("has_metadata", F.lit(True))

@@ -40,6 +40,13 @@ class Catalog:
         """Current works with just the named columns (the scan reads only those fields)."""
         return I.current_works(self.raw("works"), columns or None)
 
+    @cached_property
+    def journal_works(self) -> DataFrame:
+        """Current works with every field the journal tables read, built once so
+        the edge table, the per-journal counts and the name vote share one
+        scan and one dedup shuffle."""
+        return self.works("work_id", "issn_l", "source_name", "publication_year", "is_oa", "referenced_works")
+
     @cached_property
     def cited(self) -> DataFrame:
         return I.ingest_cited_works(self.raw("cited_works"))
@@ -50,12 +57,11 @@ class Catalog:
 
     @cached_property
     def edges(self) -> DataFrame:
-        works = self.works("work_id", "publication_year", "is_oa", "referenced_works")
-        return C.resolve_citations(works, self.cited)
+        return C.resolve_citations(self.journal_works, self.cited)
 
     @cached_property
     def by_journal_year(self) -> DataFrame:
-        return C.works_by_journal_year(self.works("work_id", "issn_l", "publication_year", "is_oa"))
+        return C.works_by_journal_year(self.journal_works)
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -67,12 +73,12 @@ class Catalog:
 
     @cached_property
     def summary(self) -> DataFrame:
-        names = J.journal_names(self.works("work_id", "issn_l", "source_name"), self.cited)
+        names = J.journal_names(self.journal_works, self.cited)
         return J.journal_summary(self.by_journal_year, self.by_journal, names)
 
     @cached_property
     def merged(self) -> DataFrame:
-        return J.merge_journal_metadata(self.summary, self.metadata)
+        return J.merge_journal_metadata(self.summary, self.metadata, source_records=self.raw("journal_sources"))
 
     @cached_property
     def titled(self) -> DataFrame:

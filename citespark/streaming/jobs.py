@@ -103,26 +103,32 @@ _WORK_STATE = "retrieved_us long, issn_l string, publication_year int, is_oa boo
 _DELTA = "issn_l string, publication_year int, is_oa boolean, delta int"
 
 
-def _latest_work_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per work id: when a newer record arrives, retract the old (journal, year, open) and add the new."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.loc[pdf["retrieved_us"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["retrieved_us"]:
-        return
-    out = []
-    if old is not None:
-        out.append((old[1], old[2], old[3], -1))
-    new_year = None if pd.isna(newest["publication_year"]) else int(newest["publication_year"])
-    new_oa = None if pd.isna(newest["is_oa"]) else bool(newest["is_oa"])
-    new_issn = None if pd.isna(newest["issn_l"]) else newest["issn_l"]
-    out.append((new_issn, new_year, new_oa, 1))
-    state.update((int(newest["retrieved_us"]), new_issn, new_year, new_oa))
-    yield pd.DataFrame(out, columns=["issn_l", "publication_year", "is_oa", "delta"]).astype(
-        {"publication_year": "Int32", "delta": "int32"}
-    )
+def _latest_work_deltas():
+    """Per work id: when a newer record arrives, retract the old (journal, year, open) and add the new.
+
+    Built inside a function so the executors receive the code itself and need
+    no copy of this package on their path.
+    """
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        newest = pdf.loc[pdf["retrieved_us"].idxmax()]
+        old = state.get if state.exists else None
+        if old is not None and old[0] >= newest["retrieved_us"]:
+            return
+        out = []
+        if old is not None:
+            out.append((old[1], old[2], old[3], -1))
+        new_year = None if pd.isna(newest["publication_year"]) else int(newest["publication_year"])
+        new_oa = None if pd.isna(newest["is_oa"]) else bool(newest["is_oa"])
+        new_issn = None if pd.isna(newest["issn_l"]) else newest["issn_l"]
+        out.append((new_issn, new_year, new_oa, 1))
+        state.update((int(newest["retrieved_us"]), new_issn, new_year, new_oa))
+        yield pd.DataFrame(out, columns=["issn_l", "publication_year", "is_oa", "delta"]).astype(
+            {"publication_year": "Int32", "delta": "int32"}
+        )
+
+    return fn
 
 
 def work_deltas(stream: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def work_deltas(stream: DataFrame) -> DataFrame:
         F.col("open_access.is_oa").alias("is_oa"),
     )
     return rows.groupBy("work_id").applyInPandasWithState(
-        _latest_work_deltas, _DELTA, _WORK_STATE, "append", GroupStateTimeout.NoTimeout
+        _latest_work_deltas(), _DELTA, _WORK_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -171,22 +177,26 @@ _FIRST_STATE = "first_day int"
 _PROGRESS = "dataset string, day int, records long, new_ids long"
 
 
-def _first_seen_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _first_seen_deltas():
     """Per (dataset, id): records per day as they come, and moves of the id's first day."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    dataset = key[0]
-    counts = pdf.groupby("day").size()
-    rows = [(dataset, int(day), int(n), 0) for day, n in counts.items()]
-    first = int(pdf["day"].min())
-    old = state.get[0] if state.exists else None
-    if old is None or first < old:
-        if old is not None:
-            rows.append((dataset, old, 0, -1))
-        rows.append((dataset, first, 0, 1))
-        state.update((first,))
-    yield pd.DataFrame(rows, columns=["dataset", "day", "records", "new_ids"]).astype(
-        {"day": "int32", "records": "int64", "new_ids": "int64"}
-    )
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        dataset = key[0]
+        counts = pdf.groupby("day").size()
+        rows = [(dataset, int(day), int(n), 0) for day, n in counts.items()]
+        first = int(pdf["day"].min())
+        old = state.get[0] if state.exists else None
+        if old is None or first < old:
+            if old is not None:
+                rows.append((dataset, old, 0, -1))
+            rows.append((dataset, first, 0, 1))
+            state.update((first,))
+        yield pd.DataFrame(rows, columns=["dataset", "day", "records", "new_ids"]).astype(
+            {"day": "int32", "records": "int64", "new_ids": "int64"}
+        )
+
+    return fn
 
 
 def fold_progress(prev, batch: DataFrame) -> dict[str, DataFrame]:
@@ -211,7 +221,7 @@ def fetch_progress_by_day(
 
     both = ids(works_landing, WORKS, "works").unionByName(ids(cited_landing, CITED_WORKS, "cited_works"))
     deltas = both.groupBy("dataset", "id").applyInPandasWithState(
-        _first_seen_deltas, _PROGRESS, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout
+        _first_seen_deltas(), _PROGRESS, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout
     )
     store = SnapshotStore(spark, f"{root}/table")
     run_available(deltas, store, fold_progress, f"{root}/checkpoint", "fetch_progress_by_day")
