@@ -2,16 +2,19 @@
 
 Confidently attributed authorships (a department named in their text, or a
 manual override) are labelled examples: their affiliation text is the input
-and the unit the label.  A multinomial naive Bayes model over hashed word
-and word-pair counts is trained with Spark ML (one distributed pass over the
-examples) and predicts a unit for every authorship still needing review that
-has text.  Predictions are suggestions for the review list, never credit.
+and the unit the label.  A multinomial logistic regression over hashed word
+and word-pair counts is trained with Spark ML (distributed L-BFGS passes
+over the examples) and predicts a unit for every authorship still needing
+review that has text.  Predictions are suggestions for the review list,
+never credit.  A discriminative model is used because affiliation texts
+share most of their words ("Department of ... University") and name
+several units at once, which a naive Bayes model weighs badly.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 
 from citespark.operators.affiliations import AUTH_KEY
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 14
+MAX_ITER = 30
 
 
 def authorship_text(authorships: DataFrame) -> DataFrame:
@@ -30,20 +34,29 @@ def authorship_text(authorships: DataFrame) -> DataFrame:
 
 
 def training_examples(authorships: DataFrame, classification: DataFrame) -> DataFrame:
-    """Texts labelled with the unit of a department match or an override (one label per authorship)."""
+    """Texts labelled with the unit of an override or of a single department match.
+
+    Authorships whose text names several departments carry no single label
+    and are left out of training.
+    """
     labelled = classification.where(F.col("method").isin("department", "override") & F.col("unit").isNotNull())
-    label = labelled.groupBy(*AUTH_KEY).agg(F.min("unit").alias("label"))
+    label = (
+        labelled.groupBy(*AUTH_KEY)
+        .agg(F.count_distinct("unit").alias("_n"), F.min("unit").alias("label"))
+        .where(F.col("_n") == 1)
+        .drop("_n")
+    )
     return authorship_text(authorships).join(label, list(AUTH_KEY)).where(F.length(F.trim("text")) > 0)
 
 
-def department_model(smoothing: float = 0.5) -> Pipeline:
+def department_model(reg: float = 0.001) -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     both = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
     tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep")
-    nb = NaiveBayes(featuresCol="features", labelCol="y", smoothing=smoothing, modelType="multinomial")
-    return Pipeline(stages=[tokens, pairs, both, tf, indexer, nb])
+    lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg, maxIter=MAX_ITER, family="multinomial")
+    return Pipeline(stages=[tokens, pairs, both, tf, indexer, lr])
 
 
 def fit_department_model(examples: DataFrame) -> PipelineModel:

@@ -9,19 +9,34 @@ from pyspark.sql import functions as F
 from citespark.operators.citations import counted_edges
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-# At 0.5% a 5% error is ten standard deviations away; small groups are
-# counted exactly by the sketch's sparse mode.
+# At 0.5% a 5% error is ten standard deviations away.
 DISTINCT_RSD = 0.005
 
 # Accuracy of the quantile sketch: the rank error is at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_cited_works(edges: DataFrame) -> DataFrame:
+    """Per cited journal: counted edges and the exact number of distinct works cited.
+
+    The edge table comes out of a join on ``cited_id``, so it is already
+    hash-partitioned by cited id: grouping by (cited id, journal) needs no
+    new shuffle, and the per-journal totals are partial aggregates.  Exact
+    counting therefore costs no more than a sketch here.
+    """
+    per_cited = counted_edges(edges).groupBy("cited_id", "cited_issn_l").agg(F.count(F.lit(1)).alias("_n"))
+    return per_cited.groupBy(F.col("cited_issn_l").alias("issn_l")).agg(
+        F.sum("_n").cast("long").alias("edges"), F.count(F.lit(1)).cast("double").alias("distinct_cited")
+    )
+
+
 def approx_distinct_cited_works(edges: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per cited journal: exact counted edges and an estimate of the distinct works cited.
+    """Per cited journal: counted edges and a HyperLogLog++ estimate of the distinct works cited.
 
-    Both are partial aggregates: each map task sends one sketch per journal,
-    however many edges the journal has.
+    For edge tables that are not partitioned by cited id (a stream of edges,
+    a union of shards): each map task sends one sketch per journal however
+    many edges it has.  The sketch has no sparse mode, so two ids sharing a
+    register can make a very small count low by one.
     """
     return counted_edges(edges).groupBy(F.col("cited_issn_l").alias("issn_l")).agg(
         F.count(F.lit(1)).alias("edges"),

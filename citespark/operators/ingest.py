@@ -18,44 +18,56 @@ from citespark.functions.ranking import latest_per_key
 
 _SOURCE = "primary_location.source"
 
-# The flat works table: name -> expression over one landed works row.
-WORK_COLUMNS: dict[str, Column] = {
-    "work_id": F.col("id"),
-    "title": blank_to_null("display_name"),
-    "publication_year": F.col("publication_year"),
-    "publication_date": F.col("publication_date"),
-    "type": blank_to_null("type"),
-    "issn_l": trimmed(f"{_SOURCE}.issn_l"),
-    "source_name": blank_to_null(f"{_SOURCE}.display_name"),
-    "publisher": blank_to_null(f"{_SOURCE}.host_organization_name"),
-    "source_type": blank_to_null(f"{_SOURCE}.type"),
-    "is_oa": F.col("open_access.is_oa"),
-    "oa_status": blank_to_null("open_access.oa_status"),
-    "cited_by_count": F.col("cited_by_count"),
-    "apc_usd": F.col("apc_list.value_usd"),
-    "topic_field": blank_to_null("primary_topic.field.display_name"),
-    "funder_names": F.filter(
-        F.transform(F.coalesce(F.col("funders"), F.array()), lambda f: first_non_blank(f["display_name"], f["name"])),
-        lambda n: n.isNotNull(),
-    ),
-    "referenced_works": F.coalesce(F.col("referenced_works"), F.array().cast("array<string>")),
-    "retrieved_at": F.col("retrieved_at"),
-}
-
-# Further fields some reports read straight from the record.
-EXTRA_WORK_COLUMNS: dict[str, Column] = {
-    "raw_title": F.col("display_name"),
-    "raw_type": F.col("type"),
-    "raw_oa_status": F.col("open_access.oa_status"),
-    "raw_source_name": F.col(f"{_SOURCE}.display_name"),
-    "source_id": F.col(f"{_SOURCE}.id"),
-    "source_issns": F.col(f"{_SOURCE}.issn"),
-    "concepts": F.col("concepts"),
-    "funders": F.col("funders"),
-    "authorships": F.col("authorships"),
-}
-
-INGESTED_WORK_COLUMNS = list(WORK_COLUMNS)
+INGESTED_WORK_COLUMNS = [
+    "work_id", "title", "publication_year", "publication_date", "type", "issn_l", "source_name", "publisher",
+    "source_type", "is_oa", "oa_status", "cited_by_count", "apc_usd", "topic_field", "funder_names",
+    "referenced_works", "retrieved_at",
+]
+
+
+def work_columns() -> dict[str, Column]:
+    """The flat works table (name -> expression over one landed works row), plus
+    further fields some reports read straight from the record."""
+    return {**_ingested(), **_extra()}
+
+
+def _ingested() -> dict[str, Column]:
+    return {
+        "work_id": F.col("id"),
+        "title": blank_to_null("display_name"),
+        "publication_year": F.col("publication_year"),
+        "publication_date": F.col("publication_date"),
+        "type": blank_to_null("type"),
+        "issn_l": trimmed(f"{_SOURCE}.issn_l"),
+        "source_name": blank_to_null(f"{_SOURCE}.display_name"),
+        "publisher": blank_to_null(f"{_SOURCE}.host_organization_name"),
+        "source_type": blank_to_null(f"{_SOURCE}.type"),
+        "is_oa": F.col("open_access.is_oa"),
+        "oa_status": blank_to_null("open_access.oa_status"),
+        "cited_by_count": F.col("cited_by_count"),
+        "apc_usd": F.col("apc_list.value_usd"),
+        "topic_field": blank_to_null("primary_topic.field.display_name"),
+        "funder_names": F.filter(
+            F.transform(F.coalesce(F.col("funders"), F.array()), lambda f: first_non_blank(f["display_name"], f["name"])),
+            lambda n: n.isNotNull(),
+        ),
+        "referenced_works": F.coalesce(F.col("referenced_works"), F.array().cast("array<string>")),
+        "retrieved_at": F.col("retrieved_at"),
+    }
+
+
+def _extra() -> dict[str, Column]:
+    return {
+        "raw_title": F.col("display_name"),
+        "raw_type": F.col("type"),
+        "raw_oa_status": F.col("open_access.oa_status"),
+        "raw_source_name": F.col(f"{_SOURCE}.display_name"),
+        "source_id": F.col(f"{_SOURCE}.id"),
+        "source_issns": F.col(f"{_SOURCE}.issn"),
+        "concepts": F.col("concepts"),
+        "funders": F.col("funders"),
+        "authorships": F.col("authorships"),
+    }
 
 
 def current_works(works: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -65,7 +77,7 @@ def current_works(works: DataFrame, columns: Iterable[str] | None = None) -> Dat
     Parquet scan reads just those nested leaves.
     """
     names = list(columns) if columns is not None else INGESTED_WORK_COLUMNS
-    exprs = {**WORK_COLUMNS, **EXTRA_WORK_COLUMNS}
+    exprs = work_columns()
     wanted = [n for n in names if n not in ("work_id", "retrieved_at")]
     flat = works.select(F.col("id").alias("work_id"), "retrieved_at", *[exprs[n].alias(n) for n in wanted])
     return latest_per_key(flat, "work_id").select(*names)

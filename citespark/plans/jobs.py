@@ -268,7 +268,7 @@ def distinct_cited_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_cited_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.approx_distinct_cited_works(Catalog(spark, data_dir).edges)
+    return E.distinct_cited_works(Catalog(spark, data_dir).edges)
 
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
