@@ -120,3 +120,17 @@ def pending_reference_ids(works_current: DataFrame, cited_works: DataFrame) -> D
     refs = works_current.select(F.explode(reference_ids()).alias("cited_id")).distinct()
     fetched = cited_works.select(F.col("id").alias("cited_id"))
     return refs.join(fetched, "cited_id", "left_anti")
+
+
+def cited_age_profile(matrix: DataFrame) -> DataFrame:
+    """Citations made per cited journal and citation age (citing year minus cited year).
+
+    Tells journals cited for their current issues from journals cited for
+    their archive, which decides between a subscription and back-file
+    access.  The age is NULL when either year is unknown.  A rollup of the
+    (small) citation matrix.
+    """
+    age = (F.col("citing_year") - F.col("cited_year")).alias("age")
+    return matrix.groupBy("issn_l", age).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("citations_total", "citations_oa", "citations_non_oa")]
+    )

@@ -77,6 +77,10 @@ def citations_by_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(spark, data_dir).by_journal
 
 
+def cited_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.cited_age_profile(Catalog(spark, data_dir).matrix)
+
+
 def journal_subscription_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(spark, data_dir).summary
 
