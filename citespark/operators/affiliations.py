@@ -284,7 +284,17 @@ def department_classification(
         F.array_sort(F.collect_list(F.struct("unit", "kind"))).alias("units"),
     )
     over = clean_author_overrides(overrides).withColumnRenamed("unit", "override")
-    rows = classified.join(over, "author_id", "left").join(per_author, "author_id", "left")
+    # Rows without an author id skip the author-keyed joins: they can be a
+    # large share of all rows and would all hash to one join partition.
+    known_authors = classified.where(F.col("author_id").isNotNull())
+    rows = known_authors.join(over, "author_id", "left").join(per_author, "author_id", "left")
+    anonymous = classified.where(F.col("author_id").isNull()).select(
+        *classified.columns,
+        F.lit(None).cast("string").alias("override"),
+        F.lit(None).cast("long").alias("n_units"),
+        F.lit(None).cast("array<struct<unit:string,kind:string>>").alias("units"),
+    )
+    rows = rows.unionByName(anonymous)
 
     def out(unit, school, method, conf):
         return F.struct(

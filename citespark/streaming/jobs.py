@@ -10,12 +10,8 @@ no-op.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from citespark.functions.columns import trimmed, unix_day
 from citespark.functions.ranking import latest_per_key
@@ -99,54 +95,43 @@ def cited_works_upsert(spark: SparkSession, landing: str, root: str, max_files:
 
 # ---- works per journal and year, kept current -------------------------------------------------
 
-_WORK_STATE = "retrieved_us long, issn_l string, publication_year int, is_oa boolean"
-_DELTA = "issn_l string, publication_year int, is_oa boolean, delta int"
-
 
-def _latest_work_deltas():
-    """Per work id: when a newer record arrives, retract the old (journal, year, open) and add the new.
+def _retract_and_add(prev_state: DataFrame | None, incoming: DataFrame, key: list[str], order: str, value_cols: list[str]):
+    """Compare a batch's latest row per key with the kept state.
 
-    Built inside a function so the executors receive the code itself and need
-    no copy of this package on their path.
+    Returns ``(changes, new_state)``: ``changes`` has one ``+1`` row with the
+    new values for every key whose record the batch replaces (or adds), and
+    one ``-1`` row with the old values of every replaced key; ``new_state`` is
+    the state with those keys replaced.  An older record than the kept one,
+    or the same record again, changes nothing.
     """
+    latest = latest_per_key(incoming, key, order)
+    if prev_state is None:
+        adds = latest.select(*value_cols, F.lit(1).alias("delta"))
+        return adds, latest
+    old = prev_state.select(*key, *[F.col(c).alias(f"_old_{c}") for c in [order, *value_cols]])
+    joined = latest.join(old, key, "left")
+    newer = joined.where(F.col(f"_old_{order}").isNull() | (F.col(order) > F.col(f"_old_{order}")))
+    adds = newer.select(*value_cols, F.lit(1).alias("delta"))
+    retracts = newer.where(F.col(f"_old_{order}").isNotNull()).select(
+        *[F.col(f"_old_{c}").alias(c) for c in value_cols], F.lit(-1).alias("delta")
+    )
+    new_state = latest_per_key(prev_state.unionByName(latest), key, order)
+    return adds.unionByName(retracts), new_state
 
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        newest = pdf.loc[pdf["retrieved_us"].idxmax()]
-        old = state.get if state.exists else None
-        if old is not None and old[0] >= newest["retrieved_us"]:
-            return
-        out = []
-        if old is not None:
-            out.append((old[1], old[2], old[3], -1))
-        new_year = None if pd.isna(newest["publication_year"]) else int(newest["publication_year"])
-        new_oa = None if pd.isna(newest["is_oa"]) else bool(newest["is_oa"])
-        new_issn = None if pd.isna(newest["issn_l"]) else newest["issn_l"]
-        out.append((new_issn, new_year, new_oa, 1))
-        state.update((int(newest["retrieved_us"]), new_issn, new_year, new_oa))
-        yield pd.DataFrame(out, columns=["issn_l", "publication_year", "is_oa", "delta"]).astype(
-            {"publication_year": "Int32", "delta": "int32"}
-        )
-
-    return fn
 
+_WORK_VALUES = ["issn_l", "publication_year", "is_oa"]
 
-def work_deltas(stream: DataFrame) -> DataFrame:
-    rows = stream.select(
-        F.col("id").alias("work_id"),
-        F.unix_micros("retrieved_at").alias("retrieved_us"),
-        trimmed("primary_location.source.issn_l").alias("issn_l"),
-        "publication_year",
-        F.col("open_access.is_oa").alias("is_oa"),
-    )
-    return rows.groupBy("work_id").applyInPandasWithState(
-        _latest_work_deltas(), _DELTA, _WORK_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
+def fold_journal_year(prev, batch: DataFrame) -> dict[str, DataFrame]:
+    """Fold a batch of work records into the kept latest-record state and the per-journal counts.
 
-def fold_journal_year_deltas(prev, batch: DataFrame) -> dict[str, DataFrame]:
-    """Add a batch of +1/-1 deltas to the running counts; groups that reach zero disappear."""
-    d = batch.where(F.col("issn_l").isNotNull()).groupBy("issn_l", "publication_year").agg(
+    Only the works a batch replaces or adds move the counts: their old
+    (journal, year, open) loses one, their new one gains one.  Groups that
+    reach zero disappear.
+    """
+    changes, state = _retract_and_add(None if prev is None else prev["state"], batch, ["work_id"], "retrieved_at", _WORK_VALUES)
+    d = changes.where(F.col("issn_l").isNotNull()).groupBy("issn_l", "publication_year").agg(
         F.sum("delta").cast("long").alias("works_total"),
         F.sum(F.when(F.coalesce("is_oa", F.lit(False)), F.col("delta")).otherwise(0)).cast("long").alias("works_oa"),
     )
@@ -155,75 +140,73 @@ def fold_journal_year_deltas(prev, batch: DataFrame) -> dict[str, DataFrame]:
         F.sum("works_total").cast("long").alias("works_total"), F.sum("works_oa").cast("long").alias("works_oa")
     )
     summed = summed.where(F.col("works_total") != 0).withColumn("works_non_oa", F.col("works_total") - F.col("works_oa"))
-    return {"result": summed}
+    return {"state": state, "result": summed}
 
 
 def streaming_works_by_journal_year(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
     """Works per journal and year, kept current as work records land.
 
-    The latest record per work id lives in the stream's state store; each
-    micro-batch emits only the changes (retract the superseded record, add
-    the new one), which are folded into the small per-journal result.
+    The latest record per work id is kept as a state table next to the
+    result; each micro-batch joins its records to that state, and only the
+    changes (retract the superseded record, add the new one) move the small
+    per-journal result.
     """
     store = SnapshotStore(spark, f"{root}/table")
-    deltas = work_deltas(read_landed(spark, landing, WORKS, max_files))
-    run_available(deltas, store, fold_journal_year_deltas, f"{root}/checkpoint", "streaming_works_by_journal_year")
+    rows = read_landed(spark, landing, WORKS, max_files).select(
+        F.col("id").alias("work_id"),
+        "retrieved_at",
+        trimmed("primary_location.source.issn_l").alias("issn_l"),
+        "publication_year",
+        F.col("open_access.is_oa").alias("is_oa"),
+    )
+    run_available(rows, store, fold_journal_year, f"{root}/checkpoint", "streaming_works_by_journal_year")
     return store.read("result")
 
 
 # ---- fetch progress per day --------------------------------------------------------------------
 
-_FIRST_STATE = "first_day int"
-_PROGRESS = "dataset string, day int, records long, new_ids long"
-
-
-def _first_seen_deltas():
-    """Per (dataset, id): records per day as they come, and moves of the id's first day."""
-
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        dataset = key[0]
-        counts = pdf.groupby("day").size()
-        rows = [(dataset, int(day), int(n), 0) for day, n in counts.items()]
-        first = int(pdf["day"].min())
-        old = state.get[0] if state.exists else None
-        if old is None or first < old:
-            if old is not None:
-                rows.append((dataset, old, 0, -1))
-            rows.append((dataset, first, 0, 1))
-            state.update((first,))
-        yield pd.DataFrame(rows, columns=["dataset", "day", "records", "new_ids"]).astype(
-            {"day": "int32", "records": "int64", "new_ids": "int64"}
-        )
-
-    return fn
-
 
 def fold_progress(prev, batch: DataFrame) -> dict[str, DataFrame]:
-    d = batch.groupBy("dataset", "day").agg(
-        F.sum("records").cast("long").alias("records"), F.sum("new_ids").cast("long").alias("new_ids")
-    )
-    rows = d if prev is None else prev["result"].unionByName(d)
+    """Records per day add up; an id's first day moves only when an earlier record arrives."""
+    records = batch.groupBy("dataset", "day").agg(F.count(F.lit(1)).alias("records"), F.lit(0).cast("long").alias("new_ids"))
+    firsts = batch.groupBy("dataset", "id").agg(F.min("day").alias("day"))
+    if prev is None:
+        moves = firsts.select("dataset", "day", F.lit(1).alias("delta"))
+        state = firsts
+    else:
+        old = prev["firsts"].withColumnRenamed("day", "_old_day")
+        joined = firsts.join(old, ["dataset", "id"], "left").where(
+            F.col("_old_day").isNull() | (F.col("day") < F.col("_old_day"))
+        )
+        moves = joined.select("dataset", "day", F.lit(1).alias("delta")).unionByName(
+            joined.where(F.col("_old_day").isNotNull()).select("dataset", F.col("_old_day").alias("day"), F.lit(-1).alias("delta"))
+        )
+        state = prev["firsts"].unionByName(firsts).groupBy("dataset", "id").agg(F.min("day").alias("day"))
+    new_ids = moves.groupBy("dataset", "day").agg(F.lit(0).cast("long").alias("records"), F.sum("delta").cast("long").alias("new_ids"))
+    rows = records.unionByName(new_ids)
+    if prev is not None:
+        rows = prev["result"].unionByName(rows)
     summed = rows.groupBy("dataset", "day").agg(
         F.sum("records").cast("long").alias("records"), F.sum("new_ids").cast("long").alias("new_ids")
     )
-    return {"result": summed.where((F.col("records") != 0) | (F.col("new_ids") != 0))}
+    return {"firsts": state, "result": summed.where((F.col("records") != 0) | (F.col("new_ids") != 0))}
 
 
 def fetch_progress_by_day(
     spark: SparkSession, works_landing: str, cited_landing: str, root: str, max_files: int | None = None
 ) -> DataFrame:
-    """Records and newly seen ids fetched per UTC day, for work and cited-work lookups."""
+    """Records and newly seen ids fetched per UTC day, for work and cited-work lookups.
+
+    Both landed tables are read as one stream; the first day of every id is
+    kept as a state table so an earlier record arriving late moves the id's
+    count to its true first day.
+    """
 
     def ids(path, schema, name):
         s = read_landed(spark, path, schema, max_files)
-        return s.select(F.lit(name).alias("dataset"), "id", F.unix_date(unix_day("retrieved_at")).alias("day"))
+        return s.select(F.lit(name).alias("dataset"), "id", unix_day("retrieved_at").alias("day"))
 
     both = ids(works_landing, WORKS, "works").unionByName(ids(cited_landing, CITED_WORKS, "cited_works"))
-    deltas = both.groupBy("dataset", "id").applyInPandasWithState(
-        _first_seen_deltas(), _PROGRESS, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
     store = SnapshotStore(spark, f"{root}/table")
-    run_available(deltas, store, fold_progress, f"{root}/checkpoint", "fetch_progress_by_day")
-    result = store.read("result")
-    return result.select("dataset", F.date_from_unix_date("day").alias("day"), "records", "new_ids")
+    run_available(both, store, fold_progress, f"{root}/checkpoint", "fetch_progress_by_day")
+    return store.read("result").select("dataset", "day", "records", "new_ids")
