@@ -79,8 +79,8 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 
 
 def write_bundle(bundle: DataFrame, path: str) -> None:
-    """Write a bundle as JSON lines, one folder per section."""
-    bundle.write.mode("overwrite").partitionBy("section").json(path)
+    """Write a bundle as JSON lines, one folder per section, into a new folder."""
+    bundle.write.mode("errorifexists").partitionBy("section").json(path)
 
 
 def _per_unit(df: DataFrame, name: str, order: str) -> DataFrame:

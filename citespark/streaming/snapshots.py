@@ -1,15 +1,18 @@
 """Versioned result tables written by streaming micro-batches.
 
 A micro-batch ``N`` reads the latest committed version before ``N``, folds the
-batch into it and writes version ``N`` (one folder per table under
-``<root>/v=<N>``), then writes a commit marker.  Readers only see committed
-versions.  A batch replayed after a failure either finds its version
-committed and does nothing, or rewrites it from the same inputs, so results
-are exactly-once whatever the sink saw before the failure.
+batch into it and writes version ``N`` into a fresh attempt folder
+(``<root>/v=<N>/a=<attempt>/<table>``), then writes the attempt's commit
+marker.  Readers only see committed attempts.  A batch replayed after a
+failure either finds its version committed and does nothing, or writes a new
+attempt from the same inputs, so results are exactly-once whatever the sink
+saw before the failure.  Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_commit"
@@ -28,33 +31,50 @@ class SnapshotStore:
     def _dir(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
-    def committed_versions(self) -> list[int]:
+    def _committed_attempt(self, fs, jvm, version_dir) -> str | None:
+        attempts = sorted(
+            st.getPath().getName() for st in fs.listStatus(version_dir) if st.getPath().getName().startswith("a=")
+        )
+        for a in attempts:
+            marker = jvm.org.apache.hadoop.fs.Path(f"{version_dir.toString()}/{a}/{_MARKER}/_SUCCESS")
+            if fs.exists(marker):
+                return a
+        return None
+
+    def committed(self) -> dict[int, str]:
+        """Committed versions and the attempt folder that holds each."""
         jvm, fs = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
-            return []
-        out = []
+            return {}
+        out = {}
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self._dir(int(name[2:]))}/{_MARKER}/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+            if name.startswith("v="):
+                attempt = self._committed_attempt(fs, jvm, st.getPath())
+                if attempt is not None:
+                    out[int(name[2:])] = attempt
+        return out
+
+    def committed_versions(self) -> list[int]:
+        return sorted(self.committed())
 
     def latest(self, before: int | None = None) -> int | None:
         versions = [v for v in self.committed_versions() if before is None or v < before]
         return versions[-1] if versions else None
 
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
-        v = self.latest() if version is None else version
-        if v is None:
+        done = self.committed()
+        v = max(done) if version is None and done else version
+        if v is None or v not in done:
             return None
-        return self.spark.read.parquet(f"{self._dir(v)}/{table}")
+        return self.spark.read.parquet(f"{self._dir(v)}/{done[v]}/{table}")
 
     def commit(self, version: int, tables: dict[str, DataFrame]) -> None:
-        base = self._dir(version)
+        base = f"{self._dir(version)}/a={uuid.uuid4().hex}"
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-        self.spark.createDataFrame([(version,)], "version long").write.mode("overwrite").json(f"{base}/{_MARKER}")
+            df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        self.spark.createDataFrame([(version,)], "version long").write.mode("errorifexists").json(f"{base}/{_MARKER}")
 
 
 def fold_batches(store: SnapshotStore, step):
