@@ -75,16 +75,20 @@ def dictionary(unit_lookup: DataFrame, school_patterns: DataFrame) -> DataFrame:
 
     Columns: ``term`` (lower-cased), ``kind`` ('department', 'pattern' or
     'school_name'), ``owner`` (the department or school it names) and ``len``.
+    Built as one union of the cleaned lookup rows with a single final
+    de-duplication.
     """
-    units = clean_unit_lookup(unit_lookup)
-    depts = units.select(F.col("department").alias("owner")).distinct().withColumn("kind", F.lit("department"))
-    pats = clean_school_patterns(school_patterns)
-    patterns = pats.select(F.col("school").alias("owner"), F.lower("pattern").alias("term")).withColumn("kind", F.lit("pattern"))
-    school_names = units.select(F.col("school").alias("owner")).unionByName(pats.select(F.col("school").alias("owner")))
-    school_names = school_names.distinct().withColumn("kind", F.lit("school_name"))
-    named = depts.unionByName(school_names).withColumn("term", F.lower("owner"))
-    terms = named.unionByName(patterns).where(F.length("term") > 0).distinct()
-    return terms.withColumn("len", F.length("owner"))
+    dept = clean_text("department_name")
+    school = clean_text("school_or_division")
+    pat_school, pattern = clean_text(F.col("school_or_division")), clean_text(F.col("pattern"))
+    rows = (
+        unit_lookup.select(dept.alias("owner"), F.lit("department").alias("kind"), dept.alias("t"), school.alias("_req"))
+        .unionByName(unit_lookup.select(school.alias("owner"), F.lit("school_name").alias("kind"), school.alias("t"), dept.alias("_req")))
+        .unionByName(school_patterns.select(pat_school.alias("owner"), F.lit("school_name").alias("kind"), pat_school.alias("t"), pattern.alias("_req")))
+        .unionByName(school_patterns.select(pat_school.alias("owner"), F.lit("pattern").alias("kind"), pattern.alias("t"), pattern.alias("_req")))
+    )
+    terms = rows.where(F.col("owner").isNotNull() & F.col("t").isNotNull() & F.col("_req").isNotNull())
+    return terms.select(F.lower("t").alias("term"), "kind", "owner", F.length("owner").alias("len")).distinct()
 
 
 def string_evidence(strings: DataFrame, terms: DataFrame) -> DataFrame:

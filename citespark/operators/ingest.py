@@ -105,21 +105,26 @@ def ingest_cited_works(cited_works: DataFrame) -> DataFrame:
 def home_authorships(works_current: DataFrame, institution: Institution = Institution()) -> DataFrame:
     """One row per authorship of a current work carrying a home institution id.
 
-    ``works_current`` needs ``work_id`` and ``authorships``.  The array is
-    exploded inside each work's partition, no shuffle.
+    ``works_current`` needs ``work_id`` and ``authorships``.  Authorships are
+    tagged with their position and filtered inside the array, so only home
+    authorships become rows (a collaboration with hundreds of external
+    authors yields a handful); no shuffle.
     """
-    home = F.array(*[F.lit(i) for i in institution.home_ids])
-    exploded = works_current.select("work_id", F.posexplode("authorships").alias("authorship_index", "a"))
-    ids = F.array_sort(F.array_distinct(F.array_intersect(F.transform(F.col("a.institutions"), lambda i: i["id"]), home)))
-    return (
-        exploded.select(
-            "work_id",
-            F.col("authorship_index").cast("int"),
-            F.col("a.author.id").alias("author_id"),
-            F.coalesce(F.col("a.raw_affiliation_strings"), F.array().cast("array<string>")).alias("raw_affiliations"),
-            ids.alias("home_institution_ids"),
-        )
-        .where(F.size("home_institution_ids") > 0)
+    home_ids = list(institution.home_ids)
+    home = F.array(*[F.lit(i) for i in home_ids])
+
+    def is_home(x):
+        return F.exists(F.coalesce(x["a"]["institutions"], F.array()), lambda i: i["id"].isin(*home_ids))
+
+    tagged = F.transform(F.coalesce(F.col("authorships"), F.array()), lambda a, i: F.struct(i.alias("idx"), a.alias("a")))
+    exploded = works_current.select("work_id", F.explode(F.filter(tagged, is_home)).alias("x"))
+    ids = F.array_sort(F.array_distinct(F.array_intersect(F.transform(F.col("x.a.institutions"), lambda i: i["id"]), home)))
+    return exploded.select(
+        "work_id",
+        F.col("x.idx").cast("int").alias("authorship_index"),
+        F.col("x.a.author.id").alias("author_id"),
+        F.coalesce(F.col("x.a.raw_affiliation_strings"), F.array().cast("array<string>")).alias("raw_affiliations"),
+        ids.alias("home_institution_ids"),
     )
 
 
