@@ -285,8 +285,10 @@ def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 class Attribution:
     """The classification run's intermediate tables over one catalog.
 
-    The per-authorship text evidence and the rule-based classes are written
-    once under the checkpoint root; every later step reads them back.
+    The per-authorship text evidence and the full classification are written
+    once under the checkpoint root; every later step reads them back.  The
+    rule-based classes in between are a cheap projection of the evidence and
+    are not written.
     """
 
     def __init__(self, c: Catalog):
@@ -300,8 +302,7 @@ class Attribution:
 
     @cached_property
     def classified(self) -> DataFrame:
-        rows = K.classify_affiliations(self.evidence, self.c.raw("unit_lookup"), self.c.institution)
-        return materialize(rows, "classified_affiliations")
+        return K.classify_affiliations(self.evidence, self.c.raw("unit_lookup"), self.c.institution)
 
     @cached_property
     def known(self) -> DataFrame:
