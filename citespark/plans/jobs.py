@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from citespark.config import HOME_ROR, Institution, ReportWindow
+from citespark.config import HOME_ROR, ReportWindow
 from citespark.operators import affiliations as K
 from citespark.operators import citations as C
 from citespark.operators import estimates as E
@@ -101,8 +100,7 @@ def consolidate_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_metadata_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalog(spark, data_dir)
-    merged_titled = c.titled
-    return J.journal_metadata_audit(merged_titled, c.by_title)
+    return J.journal_metadata_audit(c.titled, c.by_title)
 
 
 def journal_browse_table(spark: SparkSession, data_dir: str) -> DataFrame:
