@@ -239,3 +239,17 @@ def book_funnel(
         ).select(F.lit(scope).alias("scope"), "*")
 
     return funnel(flags, "all").unionByName(funnel(flags.where("_window"), "window"))
+
+
+def unit_top_subjects(credits: DataFrame, works: DataFrame, by_title: DataFrame, n: int = 15) -> DataFrame:
+    """Per unit, the subject fields of the journals its recent confident works appear in most.
+
+    A work takes the field of the consolidated journal holding its ISSN-L;
+    works in journals without a field are left out.  Shows a unit's
+    disciplinary spread next to its journal list.
+    """
+    fields = by_title.where(~is_blank("subject_field")).select(
+        F.explode(F.split("issn_ls", "; ")).alias("issn_l"), F.col("subject_field").alias("field")
+    )
+    rows = confident(credits).join(works.select("work_id", "issn_l"), "work_id").join(fields, "issn_l")
+    return count_top_n(rows.select(*UNIT, "field"), "field", n, UNIT)

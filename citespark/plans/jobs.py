@@ -428,6 +428,11 @@ def unit_top_journals_cited(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.unit_top_journals_cited(u.credits, u.c.edges, u.c.by_title)
 
 
+def unit_top_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    u = UnitReports(spark, data_dir)
+    return U.unit_top_subjects(u.credits, u.c.works("work_id", "issn_l"), u.c.by_title)
+
+
 def unit_top_funders(spark: SparkSession, data_dir: str) -> DataFrame:
     u = UnitReports(spark, data_dir)
     return U.unit_top_funders(u.credits, u.c.works("work_id", "funder_names"))
