@@ -237,3 +237,24 @@ def top_journals(by_title: DataFrame, metric: str, n: int = 15) -> DataFrame:
     )
     ranked = top_n(rows, [F.col("count").desc(), F.col("issn_ls").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "name", "issn_ls", F.col("count").cast("long"))
+
+
+def journal_trend_by_year(by_journal_year: DataFrame, matrix: DataFrame, by_title: DataFrame) -> DataFrame:
+    """Per consolidated journal and year: works published that year and citations made that year.
+
+    Shows rising and fading titles for subscription reviews.  Works count by
+    publication year, citations by the citing work's year; a NULL year is its
+    own row.  Both inputs are small per-journal aggregates.
+    """
+    members = by_title.select(F.explode(F.split("issn_ls", "; ")).alias("issn_l"), "issn_ls", "source_name")
+    works = by_journal_year.select(
+        "issn_l", F.col("publication_year").alias("year"), "works_total", F.lit(0).cast("long").alias("citations_total")
+    )
+    cites = matrix.groupBy("issn_l", F.col("citing_year").alias("year")).agg(
+        F.lit(0).cast("long").alias("works_total"), F.sum("citations_total").cast("long").alias("citations_total")
+    )
+    rows = works.unionByName(cites).join(members, "issn_l")
+    return rows.groupBy("issn_ls", "source_name", "year").agg(
+        F.sum("works_total").cast("long").alias("works_total"),
+        F.sum("citations_total").cast("long").alias("citations_total"),
+    )

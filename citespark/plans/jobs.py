@@ -98,6 +98,11 @@ def consolidate_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.order_summary(Catalog(spark, data_dir).by_title)
 
 
+def journal_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    return J.journal_trend_by_year(c.by_journal_year, c.matrix, c.by_title)
+
+
 def journal_metadata_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalog(spark, data_dir)
     return J.journal_metadata_audit(c.titled, c.by_title)
