@@ -8,7 +8,7 @@ from citespark.operators import estimates as E
 from citespark.operators.classifier import fit_department_model, predict_units
 from citespark.plans import jobs
 from citespark.plans.catalog import Catalog
-from conftest import sf_dir
+from data_paths import sf_dir
 
 
 def test_distinct_estimate_within_five_percent(spark):

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from citespark.plans import jobs, pipeline
-from conftest import sf_dir
+from data_paths import sf_dir
 
 
 def as_set(df):

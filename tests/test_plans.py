@@ -3,7 +3,7 @@
 import pytest
 
 from citespark.plans import jobs
-from conftest import sf_dir
+from data_paths import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 

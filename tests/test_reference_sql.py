@@ -8,7 +8,7 @@ import pytest
 from citespark.plans import jobs
 from citespark.plans.reference_sql import reference_sql
 from compare import assert_same, duckdb_result
-from conftest import data_root
+from data_paths import data_root
 
 SQL = reference_sql()
 
