@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from citespark.operators.affiliations import AUTH_KEY
 
-NUM_FEATURES = 1 << 14
+NUM_FEATURES = 1 << 12
 MAX_ITER = 30
 
 
