@@ -7,5 +7,5 @@ SELECT id AS work_id, (CASE WHEN regexp_matches(display_name, '^\s*$') THEN NULL
        (CASE WHEN regexp_matches(primary_topic.field.display_name, '^\s*$') THEN NULL ELSE primary_topic.field.display_name END) AS topic_field,
        coalesce(list_filter(list_transform(funders, lambda f: coalesce((CASE WHEN regexp_matches(f.display_name, '^\s*$') THEN NULL ELSE f.display_name END), (CASE WHEN regexp_matches(f.name, '^\s*$') THEN NULL ELSE f.name END))),
                             lambda n: n IS NOT NULL), []::VARCHAR[]) AS funder_names,
-       coalesce(referenced_works, []::VARCHAR[]) AS referenced_works, retrieved_at
+       coalesce(referenced_works, []::VARCHAR[]) AS referenced_works, timezone('UTC', retrieved_at) AS retrieved_at
 FROM cw
