@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Catalogue institution ids of the home university and of its health system.
 HOME_UNIVERSITY_ID = "https://ids.example.org/I4200000001"
@@ -40,15 +40,3 @@ class ReportWindow:
     @property
     def first_year(self) -> int:
         return self.as_of_year - self.years + 1
-
-
-@dataclass(frozen=True)
-class Limits:
-    """Result sizes of the ranked report sections."""
-
-    ranking: int = 15
-    cited_works: int = 20
-    oa_statuses: int = 10
-    browse_rows: int = 500
-    live_ranking: int = 10
-    extra: dict = field(default_factory=dict)
