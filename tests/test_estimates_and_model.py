@@ -65,3 +65,13 @@ def test_classifier_recovers_held_out_departments(spark):
     right = scored.where(F.col("predicted_unit") == F.col("label")).count()
     assert total > 50
     assert right / total >= 0.8
+
+
+def test_suggestions_cover_only_authorships_needing_review(spark):
+    data = sf_dir("sf0.01")
+    a = jobs.Attribution(Catalog(spark, data))
+    review = a.classification.where(F.col("method") == "needs_review").select("work_id", "authorship_index")
+    out = jobs.learned_department_classifier(spark, data)
+    assert out.count() > 0
+    assert out.join(review, ["work_id", "authorship_index"], "left_anti").count() == 0
+    assert out.where((F.col("probability") < 0) | (F.col("probability") > 1) | F.col("predicted_unit").isNull()).count() == 0
