@@ -267,5 +267,6 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
 
 def keep_one_per_class(docs: DataFrame, similar: DataFrame) -> DataFrame:
     """The documents with the smallest id of their class; of repeated rows, one."""
-    first = similar.where("class_id <=> doc_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = similar.where("class_id <=> doc_id").select(F.col("doc_id").alias("first")).distinct()
+    rows = docs.select(F.struct("*").alias("row")).join(first, F.col("row.doc_id").eqNullSafe(F.col("first")), "left_semi")
+    return rows.select("row.*").dropDuplicates(["doc_id", "text"])

@@ -81,7 +81,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Fit on at most about ``SAMPLE_ROWS`` rows with a doc_id, a text and a lang.
 
     Rows are picked by a hash of doc_id, equally many of each language where it
-    has that many; rows without text or lang are left out.
+    has that many; rows without text or lang are left out.  With no row left, every
+    text will be rejected.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sample = balanced_sample(labelled, "lang", SAMPLE_ROWS)
@@ -96,6 +97,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
                 )
 
     fitted = sample.mapInArrow(vectors, "lang string, counts binary").limit(2 * SAMPLE_ROWS).toArrow()
+    if not fitted.num_rows:
+        return LanguageModel(np.array([UNKNOWN]), np.zeros((1, DIMENSIONS)), np.ones(DIMENSIONS), np.full(24, np.inf))
     lang = np.array(fitted["lang"].to_pylist())
     counts = np.stack([np.frombuffer(c.as_py(), np.uint16) for c in fitted["counts"]]).astype(np.float32)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.05

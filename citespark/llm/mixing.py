@@ -132,6 +132,5 @@ def mix_sources(docs: DataFrame, seed: int = 0, **limits) -> DataFrame:
     """
     schedule = materialize(mix_schedule(docs, seed, **limits), "mixing-schedule")
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("source", F.lit("")).alias("source"), _block_of(seed).alias("block"))
-    return rows.join(schedule, ["source", "block"]).select(
-        "row.*", F.col("pass").alias("mix_pass"), F.col("position").alias("mix_position")
-    )
+    marked = F.col("row").withField("mix_pass", F.col("pass")).withField("mix_position", F.col("position"))
+    return rows.join(schedule, ["source", "block"]).select(marked.alias("row")).select("row.*")
