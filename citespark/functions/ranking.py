@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citespark.session import materialize
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str = "retrieved_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
@@ -68,31 +70,40 @@ def count_top_n(df: DataFrame, name: Column | str, n: int, group: Sequence[str]
     return top_n(counted, order, n).select(F.col("rank").cast("int"), "name", "count")
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+def global_rank(
+    df: DataFrame,
+    order: Sequence[Column],
+    rank_col: str = "rank",
+    partitions: int | None = None,
+    running: tuple[str, str] | None = None,
+) -> DataFrame:
     """A dense 1-based position of every row in ``order`` without gathering the table in one task.
 
-    The rows are range-partitioned on the ordering and sorted inside each
-    partition; a row's rank is the number of rows in earlier partitions plus
-    its position in its own.  Only the per-partition row counts (one row per
-    partition) are broadcast back.  ``order`` must end on a unique key.
+    The rows are range-partitioned on the ordering, sorted and numbered inside
+    each partition, and written; a row's rank is the number of rows in earlier
+    partitions plus its position in its own.  Counting the written rows, not a
+    second partitioning of the input, keeps both in step.  ``order`` must end on a
+    unique key.  ``running=(column, name)`` adds the sum of ``column`` up to each row.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pos_bits = 33
-    sorted_df = (
+    numbered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), pos_bits))
         .withColumn("_pos", F.col("_mid").bitwiseAND((1 << pos_bits) - 1))
+        .drop("_mid")
     )
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    return (
-        sorted_df.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("int"))
-        .drop("_mid", "_part", "_pos", "_offset")
+    numbered = materialize(numbered, "ranked")
+    value = F.col(running[0]) if running else F.lit(0)
+    parts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.sum("_n").over(earlier).alias("_rows"), F.sum("_sum").over(earlier).alias("_total"))
+    out = numbered.join(offsets, "_part").withColumn(
+        rank_col, (F.coalesce(F.col("_rows"), F.lit(0)) + F.col("_pos") + 1).cast("int")
     )
+    if running:
+        inside = F.sum(value).over(Window.partitionBy("_part").orderBy("_pos"))
+        out = out.withColumn(running[1], F.coalesce(F.col("_total"), F.lit(0)) + inside)
+    return out.drop("_part", "_pos", "_rows", "_total")

@@ -5,55 +5,34 @@ when its name occurs anywhere inside it.  Matching runs over *distinct*
 lower-cased strings only, and the results are joined back to the rows that
 carry them.
 
-Two strategies give the same pairs:
-
-* a broadcast nested-loop join on ``instr`` when the dictionary is small
-  enough to ship to every task (an org chart is: hundreds of names).  The
-  size is checked by reading at most ``limit + 1`` terms, and the checked
-  terms themselves become the broadcast side;
-* a q-gram equi-join for larger dictionaries: every term longer than ``Q``
-  is keyed by its first ``Q`` characters, every string emits its ``Q``-grams,
-  and the equi-join proposes (string, term) pairs that ``instr`` confirms.
-  Terms of at most ``Q`` characters stay on the broadcast path.
+Every term is looked up by the few characters of it that the fewest other terms
+hold, so names that all begin "department of" have different keys.  Strings emit
+all their character runs of that length, an equi-join proposes pairs, and
+``instr`` confirms them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_TERMS_LIMIT = 20_000
-Q = 4
+Q = 4  # characters of a key; a shorter term is its own key
 
 
-def match_terms(strings: DataFrame, terms: DataFrame, limit: int = BROADCAST_TERMS_LIMIT) -> DataFrame:
+def _grams(text: str, size: Column | int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.transform(starts, lambda i: F.substring(F.col(text), i, F.lit(size) if isinstance(size, int) else size))
+
+
+def match_terms(strings: DataFrame, terms: DataFrame) -> DataFrame:
     """Pairs (``ls``, term row) where the lower-cased term occurs in the lower-cased string ``ls``.
 
     ``strings`` has one column ``ls`` (already lower-cased and distinct);
     ``terms`` has ``term`` (lower-cased, non-empty) plus any payload columns.
     """
-    head = terms.limit(limit + 1).collect()
-    if len(head) <= limit:
-        small = strings.sparkSession.createDataFrame(head, terms.schema)
-        return _broadcast_match(strings, small)
-    short = terms.where(F.length("term") <= Q)
-    long = terms.where(F.length("term") > Q)
-    return _broadcast_match(strings, short).unionByName(_qgram_match(strings, long))
-
-
-def _broadcast_match(strings: DataFrame, terms: DataFrame) -> DataFrame:
-    return strings.join(F.broadcast(terms), F.instr(F.col("ls"), F.col("term")) > 0, "inner")
-
-
-def _qgram_match(strings: DataFrame, terms: DataFrame) -> DataFrame:
-    keyed = terms.withColumn("_g", F.substring("term", 1, Q))
-    grams = strings.select(
-        "ls",
-        F.explode(
-            F.array_distinct(
-                F.transform(F.sequence(F.lit(1), F.greatest(F.length("ls") - Q + 1, F.lit(1))), lambda i: F.substring("ls", i, Q))
-            )
-        ).alias("_g"),
-    )
-    pairs = grams.join(keyed, "_g").where(F.instr(F.col("ls"), F.col("term")) > 0).drop("_g")
-    return pairs.dropDuplicates(["ls", *[c for c in terms.columns]])
+    of_term = terms.select("term").distinct().select("term", F.explode(F.array_distinct(_grams("term", Q))).alias("_g"))
+    shared = of_term.groupBy("_g").agg(F.count(F.lit(1)).alias("_terms"))
+    keys = of_term.join(shared, "_g").groupBy("term").agg(F.min_by("_g", F.struct("_terms", "_g")).alias("_g"))
+    runs = F.concat(*[_grams("ls", size) for size in range(1, Q + 1)])
+    in_string = strings.select("ls", F.explode(F.array_distinct(runs)).alias("_g"))
+    return in_string.join(terms.join(keys, "term"), "_g").where(F.instr(F.col("ls"), F.col("term")) > 0).drop("_g")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from citespark.config import Institution
 from citespark.functions.columns import clean_text, is_blank
 from citespark.functions.text_match import match_terms
+from citespark.session import materialize
 from citespark.operators.overview import pct
 
 AUTH_KEY = ("work_id", "authorship_index")
@@ -115,7 +116,8 @@ def affiliation_evidence(authorships: DataFrame, unit_lookup: DataFrame, school_
         *AUTH_KEY, "author_id", "home_institution_ids", F.explode_outer("raw_affiliations").alias("s")
     ).withColumn("ls", F.lower("s"))
     distinct = strings.select("ls").where(F.col("ls").isNotNull() & (F.col("ls") != "")).distinct()
-    per_string = string_evidence(distinct, dictionary(unit_lookup, school_patterns))
+    # Written, so that the join back can split a string that very many authorships share.
+    per_string = materialize(string_evidence(distinct, dictionary(unit_lookup, school_patterns)), "affiliation_strings")
     joined = strings.join(per_string, "ls", "left")
 
     def merged(c: str):

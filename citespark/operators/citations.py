@@ -24,9 +24,8 @@ def resolve_citations(works_current: DataFrame, cited_current: DataFrame) -> Dat
     """One edge per distinct (citing work, referenced id), with the cited record's journal and year.
 
     Repeats inside a list are removed per work before the explode, so no
-    shuffle is spent on them.  The join on ``cited_id`` reuses the hash
-    partitioning of the cited-records dedup, and adaptive execution splits a
-    heavily cited id across tasks.
+    shuffle is spent on them.  Pass written tables: adaptive execution splits a
+    heavily cited id only when both sides of the join come straight from a shuffle.
     """
     edges = works_current.select(
         F.col("work_id").alias("citing_work_id"),

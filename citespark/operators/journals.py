@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citespark.functions.columns import clean_text, half_up_ratio, is_blank, trimmed
 from citespark.functions.ranking import global_rank, top_n
 from citespark.operators.citations import COUNTERS
+from citespark.session import materialize
 
 SUBJECTS = ("subject_domain", "subject_field", "subject_subfield")
 METADATA = ("publisher", "source_type", *SUBJECTS)
@@ -196,10 +197,11 @@ def search_journals(by_title: DataFrame, q: str) -> DataFrame:
 
 def browse_journals(by_title: DataFrame, q: str, cap: int = 500) -> DataFrame:
     """The first ``cap`` matches of ``q`` by citations made, with the total match count on every row."""
-    matched = search_filter(by_title, q)
+    matched = search_filter(by_title, q).select("issn_ls", "source_name", "citations_total", "works_total")
+    matched = materialize(matched, "browse_matches")
     matches = matched.count()
     order = [F.col("citations_total").desc(), F.col("issn_ls").asc()]
-    top = top_n(matched.select("issn_ls", "source_name", "citations_total", "works_total"), order, cap)
+    top = top_n(matched, order, cap)
     return top.select(
         F.col("rank").cast("int"), "issn_ls", "source_name", "citations_total", "works_total",
         F.lit(matches).cast("long").alias("matches"),
@@ -219,7 +221,7 @@ def summary_or_fallback(by_title: DataFrame | None, by_issn: DataFrame) -> DataF
     """The consolidated table, or the per-ISSN summary shaped like it when none was built."""
     if by_title is not None:
         return by_title
-    return by_issn.withColumnRenamed("issn_l", "issn_ls")
+    return by_issn.withColumnsRenamed({"issn_l": "issn_ls", "publisher": "publishers"})
 
 
 def rankable_journals(by_title: DataFrame, metric: str) -> DataFrame:
@@ -258,3 +260,37 @@ def journal_trend_by_year(by_journal_year: DataFrame, matrix: DataFrame, by_titl
         F.sum("works_total").cast("long").alias("works_total"),
         F.sum("citations_total").cast("long").alias("citations_total"),
     )
+
+
+SORT_KEYS = ("source_name", "issn_ls", "publishers", "source_type", *SUBJECTS, "works_total", "citations_total", "works_to_citations_ratio")
+
+
+def sort_journals(by_title: DataFrame, q: str = "", sort_key: str = "publishers", direction: str = "desc") -> DataFrame:
+    """Every match of ``q`` ranked by any column of the journal table, in either direction.
+
+    Text is compared without regard to case; a missing value is smaller than any
+    other; ties keep the order of the browse table.
+    """
+    if sort_key not in SORT_KEYS or direction not in ("asc", "desc"):
+        raise ValueError(f"sort by one of {', '.join(SORT_KEYS)}, asc or desc")
+    key = F.lower(sort_key) if dict(by_title.dtypes)[sort_key] == "string" else F.col(sort_key)
+    first = key.asc_nulls_first() if direction == "asc" else key.desc_nulls_last()
+    ranked = global_rank(search_filter(by_title, q).select("issn_ls", *[c for c in SORT_KEYS if c != "issn_ls"]), [first, *browse_order()])
+    return ranked.select("rank", "issn_ls", *[c for c in SORT_KEYS if c != "issn_ls"])
+
+
+def core_journals(by_title: DataFrame, coverage: int = 80) -> DataFrame:
+    """Cited journals by citations made, with running totals; the core is the shortest
+    run from the top that reaches ``coverage`` percent of all citations."""
+    rows = rankable_journals(by_title, "citations_total").select(
+        "issn_ls", F.coalesce(F.when(~is_blank("source_name"), F.col("source_name")), F.col("issn_ls")).alias("name"), "citations_total"
+    )
+    order = [F.col("citations_total").desc(), F.col("issn_ls").asc()]
+    ranked = global_rank(rows, order, running=("citations_total", "cumulative_citations"))
+    total = rows.agg(F.sum("citations_total").alias("_all"))
+    before = F.col("cumulative_citations") - F.col("citations_total")
+    return ranked.join(total).select(
+        "rank", "issn_ls", "name", "citations_total", "cumulative_citations",
+        half_up_ratio("cumulative_citations", "_all", 1, 100).alias("cumulative_pct"),
+        (before * 100 < F.col("_all") * coverage).alias("is_core"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citespark.functions.columns import first_non_blank, last_path_segment
 from citespark.functions.ranking import count_top_n, top_n
-from citespark.operators.overview import mean1, pct
+from citespark.operators.overview import display_title, explorer_url, mean1, pct
 
 BROAD_CONCEPT_LEVELS = (0, 1, 2)
 
@@ -108,3 +108,21 @@ def live_top_funders(selected: DataFrame, n: int = 10) -> DataFrame:
     """Funders mentioned most in a selection, repeats counting again."""
     m = selected.select(F.explode("funders").alias("f")).select(live_funder_label(F.col("f")).alias("name"))
     return count_top_n(m, "name", n)
+
+
+def live_publication_trends(selected: DataFrame) -> DataFrame:
+    """Works of a selection per publication year."""
+    return selected.where("publication_year != 0").groupBy(F.col("publication_year").alias("year")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def live_top_cited_works(selected: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most-cited works of a selection, linked to the explorer; unknown counts sort last."""
+    order = [F.col("cited_by_count").desc_nulls_last(), F.col("work_id").asc()]
+    return top_n(selected.select("work_id", "raw_title", "publication_year", "is_oa", "cited_by_count"), order, n).select(
+        F.col("rank").cast("int"),
+        display_title().alias("title"),
+        F.col("publication_year").alias("year"),
+        F.coalesce("is_oa", F.lit(False)).alias("is_oa"),
+        F.coalesce("cited_by_count", F.lit(0)).cast("long").alias("citations"),
+        explorer_url().alias("url"),
+    )

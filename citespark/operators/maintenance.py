@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citespark.functions.columns import clean_text, trimmed
 from citespark.functions.ranking import latest_per_key
+from citespark.session import materialize
 
 
 def data_freshness(datasets: dict[str, DataFrame]) -> DataFrame:
@@ -58,9 +59,6 @@ def merge_refresh(existing: DataFrame, batch: DataFrame, key: str = "work_id", o
     return merged.join(touched, key, "left").withColumn("updated", F.coalesce(F.col("updated"), F.lit(False)))
 
 
-BROADCAST_EDGES_LIMIT = 100_000
-
-
 def alias_edges(aliases: DataFrame) -> DataFrame:
     """Trimmed alias -> canonical edges without blanks or self-edges, one target per alias (the smallest)."""
     e = aliases.select(clean_text("source_publisher").alias("src"), clean_text("canonical_publisher").alias("dst"))
@@ -68,46 +66,62 @@ def alias_edges(aliases: DataFrame) -> DataFrame:
     return e.groupBy("src").agg(F.min("dst").alias("dst"))
 
 
-def publisher_alias_closure(aliases: DataFrame, journal_sources: DataFrame, max_steps: int | None = None) -> DataFrame:
+def _cycle_names(edges: DataFrame) -> DataFrame:
+    """The smallest name on each cycle of a graph with one edge per ``src``, in column ``name``.
+
+    Jumps double in length each round and carry the smallest name they pass.
+    After as many steps as there are edges, only walks into a cycle still go on,
+    and from where they stand one more jump passes the whole cycle."""
+    jumps = edges.withColumn("least", F.col("dst"))
+    for _ in range(edges.count().bit_length()):
+        onward = jumps.select(F.col("src").alias("dst"), F.col("dst").alias("to"), F.col("least").alias("then"))
+        jumps = jumps.join(onward, "dst", "left").select(
+            "src", F.coalesce("to", "dst").alias("dst"), F.least("least", "then").alias("least")
+        )
+        jumps = materialize(jumps, "alias-cycles")
+    return jumps.join(jumps.select(F.col("src").alias("dst"), F.col("least").alias("name")), "dst").select("name").distinct()
+
+
+def publisher_alias_closure(aliases: DataFrame, journal_sources: DataFrame) -> DataFrame:
     """Every publisher name with the name its alias chain ends at and the hops to get there.
 
-    Alias edges form a graph with at most one out-edge per name.  Walks start
-    at every alias source and advance one edge per round (a join with the
-    broadcast edge list); a walk stops at a name with no edge or when it
-    meets a name already on its path, where the canonical name is the
-    smallest on the cycle.  Rounds are bounded by the number of edges.
-    Names that are not alias sources map to themselves with 0 hops.
+    A cycle of aliases ends at its smallest name.  Chains are followed by jumps
+    that double in length each round, so the longest takes few rounds.  Names
+    that are not alias sources map to themselves with 0 hops.
     """
-    edges = alias_edges(aliases)
-    n_edges = edges.count()
-    limit = max_steps if max_steps is not None else n_edges + 1
-    side = F.broadcast(edges) if n_edges <= BROADCAST_EDGES_LIMIT else edges
-    walks = edges.select(F.col("src").alias("publisher"), F.array("src", "dst").alias("path"))
-    done_parts = []
-    for _ in range(limit):
-        nxt = walks.join(side, F.element_at("path", -1) == F.col("src"), "left")
-        last_hop = F.col("dst")
-        stopped = last_hop.isNull() | F.array_contains(F.col("path"), last_hop)
-        finished = nxt.where(stopped).select("publisher", "path", F.col("dst").alias("revisit"))
-        done_parts.append(finished)
-        walks = nxt.where(~stopped).select("publisher", F.concat("path", F.array("dst")).alias("path"))
-        if walks.limit(1).count() == 0:
+    edges = materialize(alias_edges(aliases), "alias-edges")
+    ends = materialize(_cycle_names(edges), "alias-cycle-ends")
+    chains = edges.join(ends, F.col("src") == F.col("name"), "left_anti").withColumn("hops", F.lit(1))
+    while True:
+        chains = materialize(chains, "alias-chains")
+        onward = chains.select(F.col("src").alias("dst"), F.col("dst").alias("to"), F.col("hops").alias("more"))
+        longer = chains.join(onward, "dst", "left")
+        if longer.where(F.col("to").isNotNull()).isEmpty():
             break
-    done = done_parts[0]
-    for p in done_parts[1:]:
-        done = done.unionByName(p)
-    cycle_start = F.array_position("path", F.col("revisit"))
-    cycle = F.slice("path", F.greatest(cycle_start, F.lit(1)).cast("int"), F.size("path"))
-    canonical = F.when(F.col("revisit").isNull(), F.element_at("path", -1)).otherwise(F.array_min(cycle))
-    resolved = done.select(
-        "publisher",
-        canonical.alias("canonical"),
-        "path",
-    ).select("publisher", "canonical", (F.array_position("path", F.col("canonical")) - 1).cast("int").alias("hops"))
-    names = journal_sources.select(clean_text("host_organization_name").alias("publisher")).where(
-        F.col("publisher").isNotNull()
-    ).distinct()
-    plain = names.join(resolved.select("publisher"), "publisher", "left_anti").select(
-        "publisher", F.col("publisher").alias("canonical"), F.lit(0).alias("hops")
-    )
-    return resolved.unionByName(plain)
+        chains = longer.select("src", F.coalesce("to", "dst").alias("dst"), (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"))
+    resolved = chains.select(F.col("src").alias("publisher"), F.col("dst").alias("canonical"), F.col("hops").cast("int").alias("hops"))
+    names = journal_sources.select(clean_text("host_organization_name").alias("publisher")).where(F.col("publisher").isNotNull())
+    own = names.union(ends).distinct().join(resolved.select("publisher"), "publisher", "left_anti")
+    return resolved.unionByName(own.select("publisher", F.col("publisher").alias("canonical"), F.lit(0).alias("hops")))
+
+
+def refresh_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Journals whose works or citations made differ between two journal summaries.
+
+    A journal absent from one counts 0 there; the name is the later summary's
+    where it has the journal.
+    """
+    def side(summary: DataFrame, suffix: str) -> DataFrame:
+        return summary.select(
+            "issn_l",
+            F.lit(True).alias(f"in_{suffix}"),
+            F.col("source_name").alias(f"name_{suffix}"),
+            F.col("works_total").alias(f"works_{suffix}"),
+            F.col("citations_total").alias(f"citations_{suffix}"),
+        )
+
+    both = side(before, "before").join(side(after, "after"), "issn_l", "full")
+    counters = ("works_before", "works_after", "citations_before", "citations_after")
+    name = F.when(F.col("in_after"), F.col("name_after")).otherwise(F.col("name_before"))
+    rows = both.select("issn_l", name.alias("source_name"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counters])
+    return rows.where("works_before != works_after or citations_before != citations_after")

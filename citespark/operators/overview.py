@@ -235,3 +235,17 @@ def fiscal_year_report(works: DataFrame, fiscal_year: int, start_month: int = 7)
         "issn_l",
         "is_oa",
     )
+
+
+def apc_by_publisher(works: DataFrame, publishers: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Works and list-price publication charges per publisher (aliases merged) and year.
+
+    ``publishers`` has one ``publisher`` per ``issn_l``; works without one form a
+    group of their own.
+    """
+    known = canonical_publisher(publishers.select("issn_l", "publisher"), aliases)
+    return works.join(known, "issn_l", "left").groupBy("publisher", "publication_year").agg(
+        F.count(F.lit(1)).alias("works_total"),
+        F.count("apc_usd").alias("works_with_apc"),
+        F.sum(F.coalesce("apc_usd", F.lit(0.0))).alias("apc_total_usd"),
+    )

@@ -16,6 +16,7 @@ from citespark.functions.columns import clean_text, half_up_ratio, is_blank, tri
 from citespark.functions.ranking import count_top_n, top_n_per_group
 from citespark.operators.affiliations import clean_unit_lookup
 from citespark.operators.overview import canonical_publisher, display_title, oa_status
+from citespark.session import materialize
 
 UNIT = ("unit_kind", "unit_name")
 
@@ -251,3 +252,56 @@ def unit_top_subjects(credits: DataFrame, works: DataFrame, by_title: DataFrame,
     )
     rows = confident(credits).join(works.select("work_id", "issn_l"), "work_id").join(fields, "issn_l")
     return count_top_n(rows.select(*UNIT, "field"), "field", n, UNIT)
+
+
+def journal_usage_by_unit(credits: DataFrame, works: DataFrame, edges: DataFrame, by_title: DataFrame) -> DataFrame:
+    """Per consolidated journal and unit: works published in it and citations made to it.
+
+    Shows whom a cancellation affects.  Edges are first reduced to counts per work
+    and journal, so a heavily cited journal does not multiply by units.
+    """
+    units = confident(credits)
+    members = by_title.select(F.explode(F.split("issn_ls", "; ")).alias("issn_l"), "issn_ls", "source_name")
+    made = edges.where(F.col("resolved") & F.col("cited_issn_l").isNotNull())
+    made = made.groupBy(F.col("citing_work_id").alias("work_id"), F.col("cited_issn_l").alias("issn_l")).agg(F.count(F.lit(1)).alias("cited"))
+    published = works.select("work_id", "issn_l", F.lit(1).alias("published"), F.lit(0).alias("cited"))
+    uses = published.unionByName(made.withColumn("published", F.lit(0))).where(F.col("issn_l").isNotNull())
+    per_issn = uses.join(units, "work_id").groupBy("issn_l", *UNIT).agg(F.sum("published").alias("published"), F.sum("cited").alias("cited"))
+    per_journal = per_issn.join(members, "issn_l").groupBy("issn_ls", *UNIT).agg(
+        F.first("source_name").alias("source_name"),
+        F.sum("published").cast("long").alias("works_published"),
+        F.sum("cited").cast("long").alias("citations_made"),
+    )
+    per_journal = materialize(per_journal, "journal_usage")
+    totals = per_journal.groupBy(*UNIT).agg(F.sum("citations_made").alias("_all"))
+    share = F.coalesce(half_up_ratio("citations_made", "_all", 1, 100), F.lit(0.0))
+    return per_journal.join(totals, list(UNIT)).select(
+        "issn_ls", *UNIT, "source_name", "works_published", "citations_made", share.alias("citations_pct")
+    )
+
+
+def spot_check_authors(credits: DataFrame, works_classed: DataFrame, authorships: DataFrame, works: DataFrame, max_books: int = 3) -> DataFrame:
+    """Books of departments with at most ``max_books`` that rest on one home author.
+
+    A wrong institution tag on that author would change the department's count
+    much.  ``works`` has the authorships that the author's name is read from.
+    """
+    books = works_classed.where(F.col("work_class") == "Book").select("work_id", "raw_title", "publication_year")
+    of_dept = materialize(confident(credits).where("unit_kind = 'department'").join(books, "work_id"), "department_books")
+    few = of_dept.groupBy("unit_name").agg(F.count(F.lit(1)).alias("books_in_department")).where(F.col("books_in_department") <= max_books)
+    alone = (
+        authorships.groupBy("work_id")
+        .agg(
+            F.min("author_id").alias("author_id"),
+            F.max("author_id").alias("_last"),
+            F.max(is_blank("author_id")).alias("_unknown"),
+            F.min("authorship_index").alias("_index"),
+        )
+        .where((F.col("author_id") == F.col("_last")) & ~F.col("_unknown"))
+    )
+    named = of_dept.join(few, "unit_name").join(alone, "work_id").join(works.select("work_id", "authorships"), "work_id")
+    return named.select(
+        F.col("unit_name").alias("department"), "work_id", "author_id",
+        F.get("authorships", F.col("_index"))["author"]["display_name"].alias("author_name"),
+        F.col("raw_title").alias("title"), F.col("publication_year").alias("year"), "books_in_department",
+    )

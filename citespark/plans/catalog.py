@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citespark.config import Institution, ReportWindow
 from citespark.operators import citations as C
 from citespark.operators import ingest as I
 from citespark.operators import journals as J
+from citespark.session import materialize
 from citespark.sources.tables import read_table
 
 
@@ -27,14 +29,17 @@ class Catalog:
         data_dir: str,
         institution: Institution = Institution(),
         window: ReportWindow = ReportWindow(),
+        before: dict[str, Column] | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.institution = institution
         self.window = window
+        self.before = before or {}  # per table, only rows retrieved before this time
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        table = read_table(self.spark, self.data_dir, name)
+        return table.where(F.col("retrieved_at") < self.before[name]) if name in self.before else table
 
     def works(self, *columns: str) -> DataFrame:
         """Current works with just the named columns (the scan reads only those fields)."""
@@ -42,14 +47,15 @@ class Catalog:
 
     @cached_property
     def journal_works(self) -> DataFrame:
-        """Current works with every field the journal tables read, built once so
+        """Current works with every field the journal tables read, written once so
         the edge table, the per-journal counts and the name vote share one
-        scan and one dedup shuffle."""
-        return self.works("work_id", "issn_l", "source_name", "publication_year", "is_oa", "referenced_works")
+        scan and one dedup shuffle of the landed works."""
+        works = self.works("work_id", "issn_l", "source_name", "publication_year", "is_oa", "referenced_works")
+        return materialize(works, "journal_works")
 
     @cached_property
     def cited(self) -> DataFrame:
-        return I.ingest_cited_works(self.raw("cited_works"))
+        return materialize(I.ingest_cited_works(self.raw("cited_works")), "cited_current")
 
     @cached_property
     def metadata(self) -> DataFrame:

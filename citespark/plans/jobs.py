@@ -8,11 +8,13 @@ collected.  Parameters default to the home institution's settings.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citespark.config import HOME_ROR, ReportWindow
+from citespark.functions.columns import timestamp_utc
 from citespark.operators import affiliations as K
 from citespark.operators import citations as C
 from citespark.operators import estimates as E
@@ -25,7 +27,7 @@ from citespark.operators.classifier import learned_department_classifier as _lea
 from citespark.operators.ingest import INGESTED_WORK_COLUMNS
 from citespark.plans.catalog import Catalog
 from citespark.streaming import jobs as S
-from citespark.session import materialize, scratch_path
+from citespark.session import lasting_path, materialize
 
 STAT_COLUMNS = ("work_id", "is_oa", "cited_by_count", "issn_l")
 LIVE_COLUMNS = (
@@ -117,6 +119,16 @@ def browse_journals(spark: SparkSession, data_dir: str, q: str = " Letters ", ca
     return J.browse_journals(Catalog(spark, data_dir).by_title, q, cap)
 
 
+def sort_journals(
+    spark: SparkSession, data_dir: str, q: str = "", sort_key: str = "publishers", direction: str = "desc"
+) -> DataFrame:
+    return J.sort_journals(Catalog(spark, data_dir).by_title, q, sort_key, direction)
+
+
+def core_journals(spark: SparkSession, data_dir: str, coverage: int = 80) -> DataFrame:
+    return J.core_journals(Catalog(spark, data_dir).by_title, coverage)
+
+
 def search_journals(spark: SparkSession, data_dir: str, q: str = " ACTA ") -> DataFrame:
     return J.search_journals(Catalog(spark, data_dir).by_title, q)
 
@@ -206,6 +218,12 @@ def apc_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.apc_total(Catalog(spark, data_dir).works("work_id", "apc_usd"))
 
 
+def apc_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    works = c.works("work_id", "issn_l", "publication_year", "apc_usd")
+    return O.apc_by_publisher(works, J.metadata_per_issn(c.metadata), c.raw("publisher_aliases"))
+
+
 def fiscal_year_report(spark: SparkSession, data_dir: str, fiscal_year: int = 2025) -> DataFrame:
     works = Catalog(spark, data_dir).works(
         "work_id", "raw_title", "publication_date", "raw_type", "raw_source_name", "issn_l", "is_oa"
@@ -221,8 +239,9 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- interactive selection ----------------------------------------------------------------------
 
 
-def _selected(spark, data_dir, rors, y0, y1) -> DataFrame:
-    return L.live_filter_works(Catalog(spark, data_dir).works(*LIVE_COLUMNS), rors, y0, y1)
+def _selected(spark, data_dir, rors, y0, y1, *more: str) -> DataFrame:
+    columns = dict.fromkeys([*LIVE_COLUMNS, *more])
+    return L.live_filter_works(Catalog(spark, data_dir).works(*columns), rors, y0, y1)
 
 
 def live_filter_works(
@@ -255,6 +274,14 @@ def live_top_funders(spark, data_dir, rors=(HOME_ROR,), y0=2015, y1=2024) -> Dat
     return L.live_top_funders(_selected(spark, data_dir, rors, y0, y1))
 
 
+def live_publication_trends(spark, data_dir, rors=(HOME_ROR,), y0=2015, y1=2024) -> DataFrame:
+    return L.live_publication_trends(_selected(spark, data_dir, rors, y0, y1, "publication_year"))
+
+
+def live_top_cited_works(spark, data_dir, rors=(HOME_ROR,), y0=2015, y1=2024) -> DataFrame:
+    return L.live_top_cited_works(_selected(spark, data_dir, rors, y0, y1, "publication_year", "raw_title"))
+
+
 # ---- maintenance --------------------------------------------------------------------------------
 
 
@@ -480,6 +507,25 @@ def book_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.book_funnel(u.classed, u.c.home_authorships, u.a.classification, u.window)
 
 
+def journal_usage_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    u = UnitReports(spark, data_dir)
+    return U.journal_usage_by_unit(u.credits, u.c.journal_works, u.c.edges, u.c.by_title)
+
+
+def spot_check_authors(spark: SparkSession, data_dir: str, max_books: int = 3) -> DataFrame:
+    u = UnitReports(spark, data_dir)
+    return U.spot_check_authors(u.credits, u.classed, u.c.home_authorships, u.c.works("work_id", "authorships"), max_books)
+
+
+def refresh_change_report(
+    spark: SparkSession, data_dir: str, works_since: date = date(2026, 9, 18), cited_since: date = date(2026, 10, 17)
+) -> DataFrame:
+    """What changed since the refresh that began at midnight UTC of the given days."""
+    began = {"works": works_since, "cited_works": cited_since}
+    before = Catalog(spark, data_dir, before={k: timestamp_utc(d.year, d.month, d.day) for k, d in began.items()})
+    return M.refresh_change_report(before.summary, Catalog(spark, data_dir).summary)
+
+
 # ---- streaming ----------------------------------------------------------------------------------
 
 
@@ -493,18 +539,18 @@ def _landing(data_dir: str, name: str) -> str:
 
 
 def incremental_works_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.incremental_works_ingest(spark, _landing(data_dir, "works"), scratch_path(spark, "incremental_works_ingest"))
+    return S.incremental_works_ingest(spark, _landing(data_dir, "works"), lasting_path(spark, "incremental_works_ingest", data_dir))
 
 
 def streaming_cited_works_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.cited_works_upsert(spark, _landing(data_dir, "cited_works"), scratch_path(spark, "cited_works_upsert"))
+    return S.cited_works_upsert(spark, _landing(data_dir, "cited_works"), lasting_path(spark, "cited_works_upsert", data_dir))
 
 
 def streaming_works_by_journal_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "streaming_works_by_journal_year")
+    root = lasting_path(spark, "streaming_works_by_journal_year", data_dir)
     return S.streaming_works_by_journal_year(spark, _landing(data_dir, "works"), root)
 
 
 def fetch_progress_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "fetch_progress_by_day")
+    root = lasting_path(spark, "fetch_progress_by_day", data_dir)
     return S.fetch_progress_by_day(spark, _landing(data_dir, "works"), _landing(data_dir, "cited_works"), root)

@@ -46,8 +46,9 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A header CSV with doubled-quote escaping, so titles with quotes and commas survive."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    """A header CSV with doubled-quote escaping, so titles with quotes, commas and outer spaces survive."""
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").options(header=True, escape='"', **spaces).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -70,7 +71,7 @@ def build_catalogue(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     merged = J.merge_journal_metadata(read_csv(spark, f"{out}/journal_summary_csv", SUMMARY_CSV_SCHEMA), c.metadata)
     write_table(merged, f"{out}/journal_summary_merged")
     c.merged = spark.read.parquet(f"{out}/journal_summary_merged")
-    write_csv(J.order_summary(c.by_title).coalesce(1), f"{out}/journals_by_title_csv")
+    write_csv(J.order_summary(c.by_title), f"{out}/journals_by_title_csv")
 
 
 def build_classification(spark: SparkSession, data_dir: str, out_dir: str, window: ReportWindow = ReportWindow()) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,19 +33,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     context's checkpoint folder when one was set at run time).
 
     Jobs write intermediate tables, stream progress and upserted tables under
-    it, so they survive the loss of any executor.
+    it, so they survive the loss of any executor.  Without such a setting they go
+    beside the session's tables, in its warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-        # A single-machine session has no other executors to share with, so a
-        # fresh private folder on this machine is the shared folder.
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="citespark-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/citespark-checkpoints").rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -52,6 +45,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the checkpoint root where a job keeps its progress over ``source`` from run to run."""
+    return f"{checkpoint_root(spark)}/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:32]}"
+
+
 def materialize(df, name: str):
     """Write ``df`` as a Parquet table under the checkpoint root and read it back.
 

@@ -109,16 +109,15 @@ def test_longest_name_wins_per_string(spark):
     assert rows(K.match_department(ev), "department") == [("Biology",), ("Cell Biology",)]
 
 
-def test_qgram_path_finds_the_same_pairs_as_broadcast(spark):
-    strings = spark.createDataFrame([("dept of cell biology",), ("lsx law",), ("nothing",), ("bio",)], "ls string")
-    terms = spark.createDataFrame(
-        [("biology", "Biology"), ("cell biology", "Cell Biology"), ("lsx", "Law"), ("bio", "Bio"), ("law school", "Law")],
-        "term string, owner string",
+def test_terms_are_found_wherever_they_stand(spark):
+    names = [f"department of {a}{b}" for a in ("bio", "geo", "astro", "law") for b in ("logy", "metry", "nomy", "")]
+    terms = [*names, "lsx", "bio", "a", "school of law"]
+    strings = ["the department of biology, lsx", "school of law and department of astronomy", "nothing", "bio", "x", "department of geo"]
+    found = match_terms(
+        spark.createDataFrame([(s,) for s in strings], "ls string"),
+        spark.createDataFrame([(t, t.title()) for t in terms] + [("bio", "Second owner")], "term string, owner string"),
     )
-    small = match_terms(strings, terms)
-    large = match_terms(strings, terms, limit=1)
-    def key(df):
-        return sorted(tuple(r) for r in df.select("ls", "term", "owner").collect())
-
-    assert key(small) == key(large)
-    assert ("dept of cell biology", "cell biology", "Cell Biology") in key(small)
+    expected = {(s, t, t.title()) for s in strings for t in terms if t in s}
+    expected |= {(s, "bio", "Second owner") for s in strings if "bio" in s}
+    rows = [tuple(r) for r in found.select("ls", "term", "owner").collect()]
+    assert len(rows) == len(expected) and set(rows) == expected

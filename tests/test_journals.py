@@ -96,3 +96,24 @@ def test_search_is_literal_and_case_insensitive(spark):
     assert [r[1] for r in J.search_filter(df, "%", cols).collect()] == ["1"]
     assert [r[1] for r in J.search_filter(df, "a_b", cols).collect()] == ["2"]
     assert J.search_filter(df, "   ", cols).count() == 3
+
+
+def test_sorting_and_core_of_the_journal_table(spark):
+    from citespark.operators.journals import core_journals, sort_journals
+
+    rows = [("1", "beta", None, 5, 60), ("2", "Alpha", "Z press", 5, 25), ("3", None, "a press", 9, 10), ("4", "ALPHA", "b press", 7, 5)]
+    table = spark.createDataFrame(rows, "issn_ls string, source_name string, publishers string, works_total long, citations_total long")
+    for c in ("source_type", "subject_domain", "subject_field", "subject_subfield"):
+        table = table.withColumn(c, F.lit(None).cast("string"))
+    table = table.withColumn("works_to_citations_ratio", F.lit(1.0))
+
+    def order(**how):
+        return [r["issn_ls"] for r in sort_journals(table, **how).orderBy("rank").collect()]
+
+    assert order() == ["2", "4", "3", "1"]
+    assert order(sort_key="source_name", direction="asc") == ["3", "4", "2", "1"]
+    assert order(sort_key="works_total", direction="asc") == ["1", "2", "4", "3"]
+    core = core_journals(table).orderBy("rank").collect()
+    assert [(r["name"], r["cumulative_citations"], r["cumulative_pct"], r["is_core"]) for r in core] == [
+        ("beta", 60, 60.0, True), ("Alpha", 85, 85.0, True), ("3", 95, 95.0, False), ("ALPHA", 100, 100.0, False),
+    ]

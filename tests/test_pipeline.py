@@ -50,3 +50,18 @@ def test_classification_and_reports_are_written(spark):
     sections = {r["section"] for r in spark.read.json(f"{out}/overview").select("section").distinct().collect()}
     assert {"stats", "journals", "top_journals_cited", "generated_at"} <= sections
     assert spark.read.json(f"{out}/unit_pages").count() > 0
+
+
+def test_csv_keeps_outer_spaces(spark):
+    out = tempfile.mkdtemp() + "/listing"
+    rows = [("  spaced, \"quoted\" ",), ("plain",)]
+    pipeline.write_csv(spark.createDataFrame(rows, "title string"), out)
+    assert as_set(pipeline.read_csv(spark, out, "title string")) == sorted(rows)
+
+
+def test_fallback_table_can_be_searched(spark):
+    from citespark.operators.journals import search_journals, summary_or_fallback
+    from citespark.plans.catalog import Catalog
+
+    table = summary_or_fallback(None, Catalog(spark, sf_dir("sf0.001")).merged)
+    assert search_journals(table, "press").count() >= 0

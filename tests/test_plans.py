@@ -1,6 +1,7 @@
 """Plan properties the jobs rely on at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from citespark.plans import jobs
 from data_paths import sf_dir
@@ -27,18 +28,36 @@ def test_scan_reads_only_needed_nested_fields(spark):
     assert "primary_location:struct<source:struct<issn_l:string>>" in plan
 
 
-def test_citation_edges_join_reuses_cited_partitioning(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def test_heavily_cited_id_is_split(spark):
+    from citespark.operators.citations import resolve_citations
+    from citespark.session import materialize
+
+    works = spark.range(0, 40_000, numPartitions=8).select(
+        F.col("id").cast("string").alias("work_id"), F.lit(2020).alias("publication_year"), F.lit(True).alias("is_oa"),
+        F.array(F.lit("hot"), F.col("id").cast("string")).alias("referenced_works"),
+    )
+    cited = spark.range(40_000).select(F.col("id").cast("string").alias("cited_id"), F.lit("j").alias("issn_l"), F.lit(2000).alias("publication_year"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        plan = plan_of(jobs.resolve_citations(spark, sf_dir("sf0.001")))
+        edges = resolve_citations(materialize(works, "works"), materialize(cited, "cited"))
+        assert len(edges.collect()) == 80_000
+        assert "skew=true" in plan_of(edges)
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # One shuffle per dedup and one for the exploded edges: the cited side of
-    # the join is already partitioned by cited id.
-    assert plan.count("Exchange hashpartitioning") == 3
-    assert "SortMergeJoin" in plan
+        for k in settings:
+            spark.conf.unset(k)
+
+
+def test_journal_tables_read_landed_works_once(spark):
+    plan = plan_of(jobs.consolidate_by_title(spark, sf_dir("sf0.001")))
+    assert "sf0.001/works.parquet" not in plan and "sf0.001/cited_works.parquet" not in plan
 
 
 def test_ranked_windows_are_bounded(spark):

@@ -28,3 +28,14 @@ def test_global_rank_matches_a_single_sort(spark):
     ranked = {r["k"]: r["rank"] for r in global_rank(df, order, partitions=5).collect()}
     expected = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert [ranked[k] for _, k in expected] == list(range(1, 501))
+
+
+def test_global_rank_is_gapless_with_more_rows_than_a_range_sample(spark):
+    df = spark.range(60_000).select(
+        (F.col("id") % 977).alias("c"), F.col("id").alias("k"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("payload")
+    )
+    ranked = global_rank(df, [F.col("c").desc(), F.col("k").asc()], partitions=7, running=("c", "total"))
+    got = ranked.orderBy("rank").select("rank", "c", "k", "total").toPandas()
+    assert got["rank"].tolist() == list(range(1, 60_001))
+    assert got.equals(got.sort_values(["c", "k"], ascending=[False, True]).reset_index(drop=True))
+    assert (got["total"] == got["c"].cumsum()).all()

@@ -84,3 +84,21 @@ def test_fetch_progress_counts_records_and_first_days(spark):
     assert got[("cited_works", "2026-09-03")] == (1, 1)
     assert sum(v[1] for k, v in got.items() if k[0] == "works") == 4
     assert out.agg(F.sum("records")).first()[0] == 8
+
+
+def test_registered_job_resumes_where_it_stopped(spark):
+    from citespark.plans import jobs
+    from citespark.session import lasting_path
+    from citespark.streaming.snapshots import SnapshotStore
+
+    folder = tempfile.mkdtemp()
+    land(spark, f"{folder}/works.parquet", BATCHES[:1], WORKS)
+    spark.read.parquet(f"{folder}/works.parquet").drop("part").coalesce(1).write.parquet(f"{folder}/copy/works.parquet")
+    first = as_set(jobs.incremental_works_ingest(spark, f"{folder}/copy"))
+    store = SnapshotStore(spark, lasting_path(spark, "incremental_works_ingest", f"{folder}/copy") + "/table")
+    done = store.committed_versions()
+    assert as_set(jobs.incremental_works_ingest(spark, f"{folder}/copy")) == first
+    assert store.committed_versions() == done
+    spark.createDataFrame(BATCHES[1], WORKS).coalesce(1).write.mode("append").parquet(f"{folder}/copy/works.parquet")
+    assert len(jobs.incremental_works_ingest(spark, f"{folder}/copy").collect()) == 3
+    assert len(store.committed_versions()) == len(done) + 1
