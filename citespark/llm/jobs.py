@@ -85,7 +85,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     held_out = F.coalesce(_fold(5) == 0, F.lit(False))
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     scored = score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return scored.select(
         "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from citespark.llm.sampling import balanced_sample
 from citespark.llm.words import text_chunks
+from citespark.session import materialize
 
 SAMPLE_ROWS = 12000  # labelled texts fitted on, half of each label where there are that many
 TYPICAL_WORDS = 96  # that set toxic texts apart
@@ -121,14 +122,17 @@ def _typical_words(words: DataFrame, texts: dict[int, int]) -> tuple[bytes, byte
     return filler + b" ".join([*common, b""]), b" ".join([b"", *typical, b""])
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit on at most about ``SAMPLE_ROWS`` rows with doc_id, text and toxic (0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on the texts of at most about ``SAMPLE_ROWS`` ``labels`` (doc_id, toxic 0 or 1).
 
-    Words are learned from two thirds of them, the score from the rest.  Both
-    labels must occur.
+    The labels are sampled before they meet the texts, so they are few enough to
+    broadcast and no text is shuffled.  Words are learned from two thirds of the
+    sample, the score from the rest.  Without labels no text is toxic.
     """
-    labelled = labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = balanced_sample(labelled.where("toxic in (0, 1)"), "toxic", SAMPLE_ROWS)
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    picked = balanced_sample(labels, "toxic", SAMPLE_ROWS).limit(2 * SAMPLE_ROWS)
+    texts_of = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sample = materialize(texts_of.join(F.broadcast(picked), "doc_id"), "toxicity-sample")
     first = F.pmod(F.xxhash64(F.lit("words"), "doc_id"), F.lit(3)) < 2
     learned = sample.where(first).select("text", "toxic").distinct()
     texts = {0: 1, 1: 1} | {r["toxic"]: r["count"] for r in learned.groupBy("toxic").count().collect()}
@@ -144,7 +148,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     if len(counts) == 0:
         return ToxicityModel(common, typical, 1, np.array([-1.0, 1.0, 0.0, 0.0]))
     # The sample is balanced; the true share of toxic texts sets the level of the score.
-    sizes = {r["toxic"]: r["count"] for r in labelled.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     odds = (sizes.get(1, 1) / sizes.get(0, 1)) / (max(toxic.sum(), 1) / max((1 - toxic).sum(), 1))
     fits = [_fit_logistic(_features(counts, i), toxic) for i in range(len(SHARES))]
     best = min(range(len(fits)), key=lambda i: fits[i][1])

@@ -45,7 +45,7 @@ def operators(spark):
         "mixing": mixing.mix_sources,
         "sharding": sharding.assign_shards,
         "spans": repeated_spans.remove_repeated_spans,
-        "toxicity": lambda d: toxicity.score_toxicity(d, toxicity.fit_toxicity(d.withColumn("toxic", F.lit(None).cast("int")))),
+        "toxicity": lambda d: toxicity.score_toxicity(d, toxicity.fit_toxicity(d, d.select("doc_id", F.lit(None).cast("int").alias("toxic")))),
         "licences": licences.scan_licences,
         "similar": jaccard_join.similar_documents,
     }
