@@ -67,9 +67,16 @@ def _extra() -> dict[str, Column]:
         "concepts": F.col("concepts"),
         "funders": F.col("funders"),
         "authorships": F.col("authorships"),
+        "institution_rors": institution_rors(),
     }
 
 
+def institution_rors() -> Column:
+    """Research-organisation ids of all institutions a work's authors name; the scan reads no other part of ``authorships``."""
+    named = F.filter(F.col("authorships.institutions"), lambda i: i.isNotNull())
+    return F.array_distinct(F.flatten(named)["ror"])
+
+
 def current_works(works: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """The latest record of every work, flattened to the named columns.
 
@@ -102,13 +109,12 @@ def ingest_cited_works(cited_works: DataFrame) -> DataFrame:
     return latest_per_key(flat, "cited_id")
 
 
-def home_authorships(works_current: DataFrame, institution: Institution = Institution()) -> DataFrame:
+def home_authorships(works: DataFrame, institution: Institution = Institution()) -> DataFrame:
     """One row per authorship of a current work carrying a home institution id.
 
-    ``works_current`` needs ``work_id`` and ``authorships``.  Authorships are
-    tagged with their position and filtered inside the array, so only home
-    authorships become rows (a collaboration with hundreds of external
-    authors yields a handful); no shuffle.
+    ``works`` are landed records.  Authorships are tagged with their position and
+    filtered inside the array before the latest record is chosen, so a
+    collaboration with hundreds of external authors sends a handful through the shuffle.
     """
     home_ids = list(institution.home_ids)
     home = F.array(*[F.lit(i) for i in home_ids])
@@ -117,7 +123,8 @@ def home_authorships(works_current: DataFrame, institution: Institution = Instit
         return F.exists(F.coalesce(x["a"]["institutions"], F.array()), lambda i: i["id"].isin(*home_ids))
 
     tagged = F.transform(F.coalesce(F.col("authorships"), F.array()), lambda a, i: F.struct(i.alias("idx"), a.alias("a")))
-    exploded = works_current.select("work_id", F.explode(F.filter(tagged, is_home)).alias("x"))
+    at_home = works.select(F.col("id").alias("work_id"), "retrieved_at", F.filter(tagged, is_home).alias("home"))
+    exploded = latest_per_key(at_home, "work_id").select("work_id", F.explode("home").alias("x"))
     ids = F.array_sort(F.array_distinct(F.array_intersect(F.transform(F.col("x.a.institutions"), lambda i: i["id"]), home)))
     return exploded.select(
         "work_id",

@@ -18,17 +18,14 @@ BROAD_CONCEPT_LEVELS = (0, 1, 2)
 def live_filter_works(works: DataFrame, rors: Sequence[str], y0: int, y1: int) -> DataFrame:
     """Works with an authorship at one of ``rors``, published 1 January ``y0`` to 31 December ``y1``.
 
-    ``works`` needs ``authorships`` and ``publication_date``.  An empty
+    ``works`` needs ``institution_rors`` and ``publication_date``.  An empty
     selection is rejected rather than read as "everything".
     """
     rors = [r for r in rors]
     if not rors:
         raise ValueError("select at least one institution")
     wanted = F.array(*[F.lit(r) for r in rors])
-    at_home = F.exists(
-        F.coalesce(F.col("authorships"), F.array()),
-        lambda a: F.exists(F.coalesce(a["institutions"], F.array()), lambda i: F.array_contains(wanted, i["ror"])),
-    )
+    at_home = F.arrays_overlap("institution_rors", wanted)
     in_years = F.col("publication_date").between(F.lit(date(y0, 1, 1)), F.lit(date(y1, 12, 31)))
     return works.where(in_years & F.coalesce(at_home, F.lit(False)))
 

@@ -96,4 +96,4 @@ class Catalog:
 
     @cached_property
     def home_authorships(self) -> DataFrame:
-        return I.home_authorships(self.works("work_id", "authorships"), self.institution)
+        return I.home_authorships(self.raw("works"), self.institution)

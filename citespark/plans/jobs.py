@@ -25,13 +25,15 @@ from citespark.operators import overview as O
 from citespark.operators import units as U
 from citespark.operators.classifier import learned_department_classifier as _learned
 from citespark.operators.ingest import INGESTED_WORK_COLUMNS
+from citespark.operators.related import related_journals as _related
+from citespark.operators.title_repair import title_repair_worklist as _title_repair
 from citespark.plans.catalog import Catalog
 from citespark.streaming import jobs as S
 from citespark.session import lasting_path, materialize
 
 STAT_COLUMNS = ("work_id", "is_oa", "cited_by_count", "issn_l")
 LIVE_COLUMNS = (
-    "work_id", "publication_date", "authorships", "is_oa", "raw_oa_status", "cited_by_count", "apc_usd",
+    "work_id", "publication_date", "institution_rors", "is_oa", "raw_oa_status", "cited_by_count", "apc_usd",
     "concepts", "funders", "raw_source_name", "source_id", "source_issns",
 )
 CLASS_COLUMNS = ("work_id", "raw_type", "raw_source_name", "raw_title", "publication_year", "is_oa", "cited_by_count")
@@ -129,6 +131,16 @@ def core_journals(spark: SparkSession, data_dir: str, coverage: int = 80) -> Dat
     return J.core_journals(Catalog(spark, data_dir).by_title, coverage)
 
 
+def related_journals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    return _related(c.edges, c.by_title, n)
+
+
+def title_repair_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    return _title_repair(c.titled, c.metadata)
+
+
 def search_journals(spark: SparkSession, data_dir: str, q: str = " ACTA ") -> DataFrame:
     return J.search_journals(Catalog(spark, data_dir).by_title, q)
 

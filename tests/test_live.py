@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from citespark.operators import live as L
+from citespark.operators.ingest import institution_rors
 
 
 def works(spark, rows):
@@ -15,7 +16,7 @@ def works(spark, rows):
         "concepts array<struct<display_name:string, level:int>>, "
         "funders array<struct<id:string, display_name:string, name:string>>"
     )
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, schema).withColumn("institution_rors", institution_rors())
 
 
 HOME = [([("I1", "r-home")],)]
@@ -34,9 +35,19 @@ def test_selection_bounds_are_inclusive(spark):
         ("c", dt.date(2025, 1, 1), None, None, 1, HOME, None, None, None, None, None),
         ("d", None, None, None, 1, HOME, None, None, None, None, None),
         ("e", dt.date(2020, 5, 5), None, None, 1, [([("I9", "r-other")],)], None, None, None, None, None),
+        ("f", dt.date(2020, 5, 5), None, None, 1, [(None,), ([("I9", None), ("I1", "r-home")],)], None, None, None, None, None),
+        ("g", dt.date(2020, 5, 5), None, None, 1, None, None, None, None, None, None),
     ]
     got = sorted(r["work_id"] for r in L.live_filter_works(works(spark, rows), ["r-home"], 2015, 2024).collect())
-    assert got == ["a", "b"]
+    assert got == ["a", "b", "f"]
+
+
+def test_selection_reads_no_author_names_or_affiliations(spark):
+    from citespark.plans import jobs
+    from data_paths import sf_dir
+
+    plan = jobs.live_filter_works(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ror" in plan and "raw_affiliation_strings" not in plan
 
 
 def test_venue_label_fallbacks(spark):
