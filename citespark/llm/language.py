@@ -52,8 +52,10 @@ def trigram_counts(texts: list[bytes | None]) -> np.ndarray:
 
 
 def unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    vectors = np.log1p(counts) * idf
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    vectors = np.log1p(counts, dtype=np.float32)
+    vectors *= idf
+    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)[:, None]
+    return vectors
 
 
 def _length_bands(counts: np.ndarray) -> np.ndarray:
@@ -100,12 +102,15 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     if not fitted.num_rows:
         return LanguageModel(np.array([UNKNOWN]), np.zeros((1, DIMENSIONS)), np.ones(DIMENSIONS), np.full(24, np.inf))
     lang = np.array(fitted["lang"].to_pylist())
-    counts = np.stack([np.frombuffer(c.as_py(), np.uint16) for c in fitted["counts"]]).astype(np.float32)
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.05
-    unit = unit_vectors(counts, idf)
-    found = {name: _clusters(unit[lang == name], CENTROIDS) for name in sorted(set(lang.tolist()))}
+    counts = np.stack([np.frombuffer(c.as_buffer(), np.uint16) for c in fitted["counts"]])
+    del fitted
+    idf = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + np.float32(0.05)
+    # Vectors take twice the memory of their counts, so only those of one language or block exist at a time.
+    found = {name: _clusters(unit_vectors(counts[lang == name], idf), CENTROIDS) for name in sorted(set(lang.tolist()))}
     centroids = np.concatenate(list(found.values()))
-    best, bands = (unit @ centroids.T).max(axis=1), _length_bands(counts)
+    blocks = [counts[i : i + 512] for i in range(0, len(counts), 512)]
+    best = np.concatenate([(unit_vectors(b, idf) @ centroids.T).max(axis=1) for b in blocks])
+    bands = _length_bands(counts)
     known = [b for b in range(24) if (bands == b).sum() >= 5]
     lows = [np.quantile(best[bands == b], 0.01) for b in known] or [0.0]
     floors = REJECT_SHARE * np.interp(np.arange(24), known or [0], lows)
