@@ -23,8 +23,9 @@ from citespark.llm.words import text_chunks
 
 DIMENSIONS = 4096
 SAMPLE_ROWS = 6000  # labelled texts fitted on, shared out evenly among the languages
-CENTROIDS = 6  # per language
-REJECT_SHARE = 0.25  # of the similarity that nearly all labelled texts of like length reach
+CENTROIDS = 6  # per language at most
+LEAST_SHARE = 0.03  # of a language's texts that a centroid stands for; fewer are strays, often in another language
+REJECT_SHARE = 0.5  # of the similarity that nearly all labelled texts of like length reach
 UNKNOWN = "und"
 
 _LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -63,7 +64,7 @@ def _length_bands(counts: np.ndarray) -> np.ndarray:
 
 
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
-    """Spherical k-means; starts from vectors far apart."""
+    """Spherical k-means; starts from vectors far apart, so strays form clusters of their own, which are left out."""
     centres = vectors[:1]
     while len(centres) < min(k, len(vectors)):
         centres = np.vstack([centres, vectors[(vectors @ centres.T).max(axis=1).argmin()]])
@@ -72,7 +73,8 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
         sums = np.stack([vectors[nearest == i].sum(axis=0) for i in range(len(centres))])
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(sizes > 0, sums / np.maximum(sizes, 1e-9), centres)
-    return centres
+    members = np.bincount((vectors @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres[members >= LEAST_SHARE * len(vectors)]
 
 
 def _lowered_chunks(column: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
@@ -113,7 +115,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     bands = _length_bands(counts)
     known = [b for b in range(24) if (bands == b).sum() >= 5]
     lows = [np.quantile(best[bands == b], 0.01) for b in known] or [0.0]
-    floors = REJECT_SHARE * np.interp(np.arange(24), known or [0], lows)
+    # Likeness grows with length; a longer band with a lower floor owes it to a few strays.
+    floors = REJECT_SHARE * np.maximum.accumulate(np.interp(np.arange(24), known or [0], lows))
     return LanguageModel(np.repeat(list(found), [len(c) for c in found.values()]), centroids, idf, floors)
 
 

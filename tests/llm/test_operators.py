@@ -200,6 +200,15 @@ def test_language_accuracy_on_held_out_documents(spark):
     assert np.mean([r["rejected"] for r in found]) < 0.01
 
 
+@pytest.mark.parametrize("foreign", ["de", "en", "es", "fr"])
+def test_language_that_was_never_learned_is_rejected(spark, foreign):
+    docs = spark.read.parquet(f"{_folder()}/documents.parquet").where("length(text) > 0")
+    model = language.fit_languages(docs.where(F.col("lang") != foreign))
+    rows = language.identify_languages(docs.where("lang is not null"), model).select("lang", "language.rejected").collect()
+    assert np.mean([r["rejected"] for r in rows if r["lang"] == foreign]) > 0.9
+    assert np.mean([r["rejected"] for r in rows if r["lang"] != foreign]) < 0.02
+
+
 def test_toxicity_on_held_out_documents(spark):
     from citespark.llm.jobs import toxicity_scores
 
