@@ -37,9 +37,9 @@ SET_SCHEMA = "doc_id bigint, set_key binary, shingles binary, tokens array<bigin
 
 
 def runs_for(threshold: float, recall: float) -> int:
-    """Runs after which a pair at ``threshold`` that is split twice per run has met
-    with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))
+    """Runs after which a pair at ``threshold`` has met with probability ``recall``,
+    even where every run splits its bucket ``LEVELS`` times."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**LEVELS))
 
 
 def shingle_sets(texts: list[bytes | None], width: int = SHINGLE_WORDS) -> list[np.ndarray]:

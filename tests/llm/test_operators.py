@@ -134,6 +134,12 @@ def test_similar_documents_match_brute_force(spark):
         assert r["class_id"] == min(group)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_pairs_in_the_most_split_buckets_meet(threshold):
+    missed = (1 - threshold**jaccard_join.LEVELS) ** jaccard_join.runs_for(threshold, 0.999)
+    assert missed <= 0.001
+
+
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BUCKET_SETS", 7)
     base = prose(9, 300).split()
