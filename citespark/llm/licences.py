@@ -26,11 +26,19 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# In the header of a source file; whole, since those of the Lesser and Affero licences differ in one word.
+_GPL_HEADER = "gnu general public license as published by the free software foundation"
+
 # Opening words of licences' standard notices: label, notice, key phrase.
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
     ("gpl-3", "gnu general public license version 3", "general public license version 3"),
     ("gpl-2", "gnu general public license version 2", "general public license version 2"),
+    *[
+        (f"gpl-{n}", f"{_GPL_HEADER} {either}version {n}", f"{_GPL_HEADER} {either}version {n}")
+        for n in (2, 3)
+        for either in ("either ", "")
+    ],
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),
     ("cc-by-nc", "creative commons attribution noncommercial", "creative commons attribution noncommercial"),

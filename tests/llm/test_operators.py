@@ -188,6 +188,16 @@ def test_licence_places_match_plain_search(spark):
     }
 
 
+def test_gpl_file_headers_are_found(spark):
+    header = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public"
+        " License as published by\n# the Free Software Foundation{} version {} of the License, or\n# (at your option) any later version."
+    )
+    texts = [header.format(*x) for x in [("", ", either", 3), ("", "; either", 2), ("", ";", 2), ("Lesser ", ", either", 3), ("Affero ", ", either", 3)]]
+    rows = licences.scan_licences(docs_of(spark, [(i, t, None, None) for i, t in enumerate(texts)])).select("doc_id", "licence.labels")
+    assert dict(map(tuple, rows.collect())) == {0: "gpl-3", 1: "gpl-2", 2: "gpl-2", 3: "", 4: ""}
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     rows = fingerprints.fingerprint_documents(docs_of(spark, [(i, prose(i, 400), None, None) for i in range(30)])).collect()
     assert min(r["near_edited"] for r in rows) > 0.5 > 0.3 > max(r["near_next"] for r in rows)
