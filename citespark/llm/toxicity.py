@@ -1,11 +1,11 @@
 """Toxicity of texts by how well toxic and ordinary language compress them.
 
-Two zstandard dictionaries are made from labelled texts: one of ordinary
-language, one that also holds the words typical of toxic texts.  Each word of a
-text is compressed with both, inside a fixed frame that both dictionaries know
-(zstandard finds no match in the last bytes of its input, and stores very short
-input as it is).  A word that the toxic dictionary shortens by a large part of
-its length is a hit; a logistic curve fitted on further labelled texts turns the
+Zstandard dictionaries are made from labelled texts: one of ordinary language,
+and others that also hold the words typical of toxic texts, as many as these
+words fill.  Each word of a text is compressed with all, inside a fixed frame that
+every dictionary knows (zstandard finds no match in the last bytes of its input,
+and stores very short input as it is).  A word that a toxic dictionary shortens by
+a large part of its length is a hit; a logistic curve fitted on further labelled texts turns the
 hits of a text into a score.
 """
 
@@ -25,31 +25,42 @@ from citespark.llm.words import text_chunks
 from citespark.session import materialize
 
 SAMPLE_ROWS = 12000  # labelled texts fitted on, half of each label where there are that many
-TYPICAL_WORDS = 96  # that set toxic texts apart
+SIGNIFICANT = 15.13  # log-likelihood ratio of a word that sets toxic texts apart; chance gives one in 10,000 as much
+DICTIONARY_WORDS = 400  # typical words in one dictionary
 COMMON_WORDS = 150
 LEVEL = 6
 SHARES = (0.5, 0.6, 0.7)  # of a word's bytes saved that make a hit; the best on labelled texts is used
 WORD_CACHE = 500_000
 
 _LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
+_SPELLED_BYTES = 10
+_SHIFTS = [bytes((b + 53 * k) % 256 for b in range(256)) for k in range(_SPELLED_BYTES)]
 _NOT_LETTERS = r"[\x00-\x60\x7B-\x7F]+"
 
 
 @dataclass
 class ToxicityModel:
     common: bytes
-    typical: bytes
+    typical: tuple[bytes, ...]
     share: int  # index into SHARES
     weights: np.ndarray
 
 
+def _spelled(word: bytes) -> bytes:
+    """A word of under eight bytes is followed by copies in other bytes; alone it is too
+    short for zstandard to match, or to save much by it."""
+    if len(word) > 7:
+        return word
+    return b"".join(word.translate(_SHIFTS[k]) for k in range(-(-_SPELLED_BYTES // len(word))))
+
+
 class WordHits(dict):
-    """For each word, how many of ``SHARES`` its saving with the toxic dictionary reaches."""
+    """For each word, how many of ``SHARES`` its best saving with a toxic dictionary reaches."""
 
-    def __init__(self, common: bytes, typical: bytes):
+    def __init__(self, common: bytes, typical: tuple[bytes, ...]):
         super().__init__()
         self.frame = common[-64:], b" " + common[-64:-40]
-        self.ordinary, self.toxic = (
+        self.ordinary, *self.toxic = (
             zstandard.ZstdCompressor(
                 level=LEVEL,
                 dict_data=zstandard.ZstdCompressionDict(words, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
@@ -57,22 +68,24 @@ class WordHits(dict):
                 write_checksum=False,
                 write_dict_id=False,
             ).compress
-            for words in (common, typical + common)
+            for words in (common, *(part + common for part in typical))
         )
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= WORD_CACHE:
             self.clear()
-        window = word.join(self.frame)
-        saved = (len(self.ordinary(window)) - len(self.toxic(window))) / max(len(word), 4)
+        spelled = _spelled(word)
+        window = spelled.join(self.frame)
+        least = min((len(toxic(window)) for toxic in self.toxic), default=len(window) + 99)
+        saved = (len(self.ordinary(window)) - least) / len(spelled)
         hits = self[word] = sum(saved >= share for share in SHARES)
         return hits
 
 
-_hits: dict[tuple[bytes, bytes], WordHits] = {}
+_hits: dict[tuple[bytes, tuple[bytes, ...]], WordHits] = {}
 
 
-def _count_hits(common: bytes, typical: bytes):
+def _count_hits(common: bytes, typical: tuple[bytes, ...]):
     def count(text: pa.Array) -> pa.Array:
         hits = _hits.get((common, typical))
         if hits is None:
@@ -104,22 +117,23 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[np
     return w, float(-(y * np.log(p) + (1 - y) * np.log(1 - p)).mean())
 
 
-def _typical_words(words: DataFrame, texts: dict[int, int]) -> tuple[bytes, bytes]:
-    """Common words, and those far more frequent in toxic texts (by log-likelihood
-    ratio), each text counted once; the most telling stand last."""
+def _typical_words(words: DataFrame, texts: dict[int, int]) -> tuple[bytes, tuple[bytes, ...]]:
+    """Common words, and all that are significantly more frequent in toxic texts (by
+    log-likelihood ratio), each text counted once; the most telling stand last."""
     toxic, other = F.col("toxic_texts"), F.col("other_texts")
     share = (toxic + other) / float(sum(texts.values()))
     surprise = toxic * F.log(toxic / texts[1] / share) + F.when(other > 0, other * F.log(other / texts[0] / share)).otherwise(0)
     common = words.orderBy(F.desc(toxic + other), "word").limit(COMMON_WORDS).collect()
     typical = (
-        words.where((toxic / texts[1] > other / texts[0]) & (F.octet_length("word") > 3))
+        words.where((toxic / texts[1] > other / texts[0]) & (2 * surprise >= SIGNIFICANT))
         .orderBy(F.desc(surprise), "word")
-        .limit(TYPICAL_WORDS)
         .collect()
     )
     filler = b" the quick brown fox jumps over the lazy dog while seven wizards vex the jovial monk "
-    common, typical = ([r["word"].encode() for r in reversed(rows)] for rows in (common, typical))
-    return filler + b" ".join([*common, b""]), b" ".join([b"", *typical, b""])
+    common = [r["word"].encode() for r in reversed(common)]
+    typical = [_spelled(r["word"].encode()) for r in typical]
+    parts = [typical[i : i + DICTIONARY_WORDS][::-1] for i in range(0, len(typical), DICTIONARY_WORDS)]
+    return filler + b" ".join([*common, b""]), tuple(b" ".join([b"", *part, b""]) for part in parts)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -225,6 +225,19 @@ def test_language_that_was_never_learned_is_rejected(spark, foreign):
     assert np.mean([r["rejected"] for r in rows if r["lang"] != foreign]) < 0.02
 
 
+def test_every_typical_word_makes_a_text_toxic(spark):
+    letters = "bcdfghjklmnpqrstvwxz"
+    rude = [a + "u" + b for a in letters for b in letters][:300] + [f"{a}o{b}o{a}" for a in letters for b in letters][:300]  # made up for the test
+    rows = [(i, f"{prose(i, 30)} {' '.join(rude[i % 20 :: 20]) if i % 2 else ''} {prose(i + 1, 9)}", None, None) for i in range(1600)]
+    rows += [(5000 + i, f"{prose(i, 30)} {' '.join(rude[i::20])} {prose(i, 9)}", None, None) for i in range(1, 20, 2)]
+    docs = docs_of(spark, rows)
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 5000").select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    hits = toxicity.WordHits(model.common, model.typical)
+    typical = {w for i in range(1, 20, 2) for w in rude[i::20]}
+    assert [w for w in sorted(typical) if hits[w.encode()] <= model.share] == []
+    assert [w for w in WORDS if hits[w.encode()] > model.share] == []
+
+
 def test_toxicity_on_held_out_documents(spark):
     from citespark.llm.jobs import toxicity_scores
 
