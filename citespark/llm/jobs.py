@@ -1,7 +1,7 @@
 """Corpus jobs over a data folder: ``job(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds documents.parquet (doc_id, text, lang, source), labels.parquet
-(doc_id, toxic) and embeddings.parquet (vec_id, embedding).
+(doc_id, quality, toxic), benchmark.parquet (text) and embeddings.parquet (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citespark.llm.filter_audit import audit_filters
 from citespark.llm.fingerprints import fingerprint_documents
 from citespark.llm.jaccard_join import similar_documents
 from citespark.llm.language import fit_languages, identify_languages
@@ -18,7 +19,9 @@ from citespark.llm.licences import scan_licences
 from citespark.llm.mixing import mix_sources, token_count
 from citespark.llm.nearest import nearest_vectors
 from citespark.llm.packing import pack_documents
+from citespark.llm.quality_rules import judge_quality
 from citespark.llm.repeated_spans import remove_repeated_spans
+from citespark.llm.resampling import draw_like_target
 from citespark.llm.sharding import assign_shards
 from citespark.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -100,3 +103,20 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies and the number of near copies of every document."""
     return similar_documents(_documents(spark, data_dir))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return draw_like_target(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes in every order, for each source."""
+    return audit_filters(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are worth training on, by rules that vote."""
+    judged = judge_quality(_documents(spark, data_dir))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *base, "base_failed", "kept", "good_probability")
