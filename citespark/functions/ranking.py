@@ -76,6 +76,7 @@ def global_rank(
     rank_col: str = "rank",
     partitions: int | None = None,
     running: tuple[str, str] | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """A dense 1-based position of every row in ``order`` without gathering the table in one task.
 
@@ -84,6 +85,7 @@ def global_rank(
     partitions plus its position in its own.  Counting the written rows, not a
     second partitioning of the input, keeps both in step.  ``order`` must end on a
     unique key.  ``running=(column, name)`` adds the sum of ``column`` up to each row.
+    Over two billion rows need ``rank_type="long"``.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pos_bits = 33
@@ -101,7 +103,7 @@ def global_rank(
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("_part", F.sum("_n").over(earlier).alias("_rows"), F.sum("_sum").over(earlier).alias("_total"))
     out = numbered.join(offsets, "_part").withColumn(
-        rank_col, (F.coalesce(F.col("_rows"), F.lit(0)) + F.col("_pos") + 1).cast("int")
+        rank_col, (F.coalesce(F.col("_rows"), F.lit(0)) + F.col("_pos") + 1).cast(rank_type)
     )
     if running:
         inside = F.sum(value).over(Window.partitionBy("_part").orderBy("_pos"))
