@@ -22,6 +22,7 @@ from citespark.llm.sampling import balanced_sample
 from citespark.llm.words import text_chunks
 
 DIMENSIONS = 4096
+CHUNK_ROWS = 512  # texts whose counts are held together
 SAMPLE_ROWS = 6000  # labelled texts fitted on, shared out evenly among the languages
 CENTROIDS = 6  # per language at most
 LEAST_SHARE = 0.03  # of a language's texts that a centroid stands for; fewer are strays, often in another language
@@ -78,7 +79,7 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 def _lowered_chunks(column: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
-    return text_chunks(pc.utf8_lower(column.cast(pa.large_string())))
+    return text_chunks(pc.utf8_lower(column.cast(pa.large_string())), CHUNK_ROWS)
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:

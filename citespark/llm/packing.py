@@ -74,9 +74,6 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """The token ids of every whole text, ended by ``END_ID`` and cut into pieces
     of ``capacity`` ids; only the last piece of a document may be shorter.
@@ -89,8 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     end, step = END_ID.to_bytes(4, "little"), 4 * capacity
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(shared.value)
-        encoder = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(shared.value))
+        encoder = WordEncoder(shared.value)  # ends with the task, so that later stages have its memory
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -77,12 +77,12 @@ def hashed_words(texts: list[bytes | None]) -> Words:
     return Words(data, text_starts[:-1], hashes, starts, ends, np.searchsorted(starts, text_starts))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
-    """Cut a column of texts into chunks of bounded size: first row and texts."""
+def text_chunks(texts: pa.Array, rows: int = 1 << 31) -> Iterator[tuple[int, list[bytes | None]]]:
+    """Cut a column of texts into chunks of bounded size and at most ``rows`` texts: first row and texts."""
     values = texts.cast(pa.large_binary()).to_pylist()
     first = size = 0
     for i, value in enumerate(values):
-        if i > first and size + len(value or b"") > CHUNK_BYTES:
+        if i > first and (size + len(value or b"") > CHUNK_BYTES or i - first == rows):
             yield first, values[first:i]
             first, size = i, 0
         size += len(value or b"")
