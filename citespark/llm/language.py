@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citespark.llm.sampling import balanced_sample
-from citespark.llm.words import text_chunks
+from citespark.llm.words import text_slices
 
 DIMENSIONS = 4096
-CHUNK_ROWS = 512  # texts whose counts are held together
+CHUNK_ROWS = 256  # texts whose counts are held together
 SAMPLE_ROWS = 6000  # labelled texts fitted on, shared out evenly among the languages
 CENTROIDS = 6  # per language at most
 LEAST_SHARE = 0.03  # of a language's texts that a centroid stands for; fewer are strays, often in another language
@@ -79,7 +79,8 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 def _lowered_chunks(column: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
-    return text_chunks(pc.utf8_lower(column.cast(pa.large_string())), CHUNK_ROWS)
+    for first, part in text_slices(column, CHUNK_ROWS):
+        yield first, pc.utf8_lower(part.cast(pa.large_string())).cast(pa.large_binary()).to_pylist()
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:

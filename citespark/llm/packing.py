@@ -24,7 +24,7 @@ from citespark.session import materialize
 CAPACITY = 4096
 END_ID = 1
 RANK_BLOCK = 65536  # ranks that share a join key
-WORD_CACHE = 400_000  # words whose ids a task keeps
+WORD_CACHE = 100_000  # words whose ids a task keeps
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 PLAN_SCHEMA = (

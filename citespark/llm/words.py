@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20  # texts hashed together; a longer text is a chunk of its own
 
@@ -77,14 +78,19 @@ def hashed_words(texts: list[bytes | None]) -> Words:
     return Words(data, text_starts[:-1], hashes, starts, ends, np.searchsorted(starts, text_starts))
 
 
-def text_chunks(texts: pa.Array, rows: int = 1 << 31) -> Iterator[tuple[int, list[bytes | None]]]:
-    """Cut a column of texts into chunks of bounded size and at most ``rows`` texts: first row and texts."""
-    values = texts.cast(pa.large_binary()).to_pylist()
+def text_slices(texts: pa.Array, rows: int = 1 << 31) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a column of texts into slices of bounded size and at most ``rows`` texts: first row and texts."""
     first = size = 0
-    for i, value in enumerate(values):
-        if i > first and (size + len(value or b"") > CHUNK_BYTES or i - first == rows):
-            yield first, values[first:i]
+    for i, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).tolist()):
+        if i > first and (size + length > CHUNK_BYTES or i - first == rows):
+            yield first, texts.slice(first, i - first)
             first, size = i, 0
-        size += len(value or b"")
-    if first < len(values):
-        yield first, values[first:]
+        size += length
+    if first < len(texts):
+        yield first, texts.slice(first)
+
+
+def text_chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
+    """The slices of a column of texts as lists, one in memory at a time."""
+    for first, part in text_slices(texts):
+        yield first, part.cast(pa.large_binary()).to_pylist()
