@@ -156,6 +156,27 @@ def test_repeated_passages_stay_once(spark):
     assert found == {1: texts[1], 2: prose(13, 100), 3: texts[3], 4: ""}
 
 
+@pytest.mark.parametrize("marks", [True, False])
+def test_passages_inside_sentences_are_found(spark, marks):
+    """Every document that shares 51 words in a row with an earlier one is cut, and none that shares fewer than 42."""
+    rng = np.random.default_rng(21)
+    texts = {}
+    for i in range(120):
+        words = [f"{a}{b}" for a, b in rng.integers(0, 900, (260, 2))]
+        if i >= 40:  # a passage of the text forty places back, at any place of both
+            n, here, there = (51, 90, 30)[i % 3], *rng.integers(0, 160, 2)
+            words[here : here + n] = re.findall(r"\w+", texts[i - 40])[there : there + n]
+        texts[i] = " ".join(w + "." * (marks and rng.random() < 0.1) for w in words)
+    sets = {i: {tuple(w[k : k + 51]) for k in range(len(w) - 50)} for i, t in texts.items() for w in [re.findall(r"\w+", t)]}
+    expected = {i for i in sets if any(sets[i] & sets[j] for j in range(i))}
+    rows = repeated_spans.remove_repeated_spans(docs_of(spark, [(i, t, None, None) for i, t in texts.items()])).collect()
+    assert {r["doc_id"] for r in rows if r["removed_sentences"]} == expected and len(expected) == 53
+    for r in rows:
+        kept, whole = re.findall(r"\w+", r["text"]), re.findall(r"\w+", texts[r["doc_id"]])
+        lost = (51, 90, 30)[r["doc_id"] % 3] if r["doc_id"] in expected else 0
+        assert max(lost - 9, 0) <= len(whole) - len(kept) <= lost
+
+
 def test_mix_keeps_documents_and_flattens_weights(spark):
     rows = [(i, "w " * 10, None, "large" if i < 4000 else "small") for i in range(4400)]
     mixed = mixing.mix_sources(docs_of(spark, rows), max_repeats=2.0).groupBy("source").agg(F.count("*"), F.countDistinct("doc_id"))
