@@ -96,7 +96,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in _lowered_chunks(batch["text"]):
-                rows = [row.astype(np.uint16) for row in np.minimum(trigram_counts(texts), 65535)]
+                rows = [row.astype(np.uint8) for row in np.minimum(trigram_counts(texts), 255)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["lang"].slice(first, len(texts)), pa.array([row.tobytes() for row in rows], pa.binary())],
                     ["lang", "counts"],
@@ -106,7 +106,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     if not fitted.num_rows:
         return LanguageModel(np.array([UNKNOWN]), np.zeros((1, DIMENSIONS)), np.ones(DIMENSIONS), np.full(24, np.inf))
     lang = np.array(fitted["lang"].to_pylist())
-    counts = np.stack([np.frombuffer(c.as_buffer(), np.uint16) for c in fitted["counts"]])
+    counts = np.stack([np.frombuffer(c.as_buffer(), np.uint8) for c in fitted["counts"]])
     del fitted
     idf = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + np.float32(0.05)
     # Vectors take twice the memory of their counts, so only those of one language or block exist at a time.

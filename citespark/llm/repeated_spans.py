@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from citespark.llm.words import Words, hashed_words, range_hashes, text_chunks
 from citespark.session import materialize
 
-MIN_WORDS = 42
-REACH = 3
+MIN_WORDS = 38
+REACH = 4
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 
 

@@ -158,7 +158,7 @@ def test_repeated_passages_stay_once(spark):
 
 @pytest.mark.parametrize("marks", [True, False])
 def test_passages_inside_sentences_are_found(spark, marks):
-    """Every document that shares 51 words in a row with an earlier one is cut, and none that shares fewer than 42."""
+    """Every document that shares 51 words in a row with an earlier one is cut, and none that shares fewer than 38."""
     rng = np.random.default_rng(21)
     texts = {}
     for i in range(120):
@@ -174,7 +174,7 @@ def test_passages_inside_sentences_are_found(spark, marks):
     for r in rows:
         kept, whole = re.findall(r"\w+", r["text"]), re.findall(r"\w+", texts[r["doc_id"]])
         lost = (51, 90, 30)[r["doc_id"] % 3] if r["doc_id"] in expected else 0
-        assert max(lost - 9, 0) <= len(whole) - len(kept) <= lost
+        assert max(lost - 13, 0) <= len(whole) - len(kept) <= lost
 
 
 def test_mix_keeps_documents_and_flattens_weights(spark):
