@@ -162,11 +162,11 @@ def test_passages_inside_sentences_are_found(spark, marks):
     rng = np.random.default_rng(21)
     texts = {}
     for i in range(120):
-        words = [f"{a}{b}" for a, b in rng.integers(0, 900, (260, 2))]
+        words = [f"{a}{b}" + "." * (marks and b < 90) for a, b in rng.integers(0, 900, (260, 2))]
         if i >= 40:  # a passage of the text forty places back, at any place of both
             n, here, there = (51, 90, 30)[i % 3], *rng.integers(0, 160, 2)
-            words[here : here + n] = re.findall(r"\w+", texts[i - 40])[there : there + n]
-        texts[i] = " ".join(w + "." * (marks and rng.random() < 0.1) for w in words)
+            words[here : here + n] = texts[i - 40].split()[there : there + n]
+        texts[i] = " ".join(words)
     sets = {i: {tuple(w[k : k + 51]) for k in range(len(w) - 50)} for i, t in texts.items() for w in [re.findall(r"\w+", t)]}
     expected = {i for i in sets if any(sets[i] & sets[j] for j in range(i))}
     rows = repeated_spans.remove_repeated_spans(docs_of(spark, [(i, t, None, None) for i, t in texts.items()])).collect()
