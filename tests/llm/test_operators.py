@@ -162,7 +162,7 @@ def test_passages_inside_sentences_are_found(spark, marks):
     rng = np.random.default_rng(21)
     texts = {}
     for i in range(120):
-        words = [f"{a}{b}" + "." * (marks and b < 90) for a, b in rng.integers(0, 900, (260, 2))]
+        words = [f"{a}{b}" + "." * int(marks and b < 90) for a, b in rng.integers(0, 900, (260, 2))]
         if i >= 40:  # a passage of the text forty places back, at any place of both
             n, here, there = (51, 90, 30)[i % 3], *rng.integers(0, 160, 2)
             words[here : here + n] = texts[i - 40].split()[there : there + n]
