@@ -1,11 +1,10 @@
-"""Streaming jobs over landed record files.
-
-Each job reads a folder (or file) of landed Parquet records as a file stream
-with a declared schema, keeps its progress in a checkpoint folder so a
-restart resumes after the last finished micro-batch, and keeps its result in
-a versioned table (``SnapshotStore``).  ``trigger(availableNow=True)``
-processes everything landed so far and stops; a run with nothing new is a
-no-op.
+"""Tables kept current from landed record files.
+
+Each job reads a folder (or file) of landed Parquet records as a file stream with
+a declared schema and appends the fields it needs to a table of its own, through
+Spark's file sink.  The sink's checkpoint remembers which files are done, so a restart
+resumes and a run without new files reads and writes nothing.  Rows once
+written stay as they are: which record of an id counts is decided on reading.
 """
 
 from __future__ import annotations
@@ -15,24 +14,9 @@ from pyspark.sql import functions as F
 
 from citespark.functions.columns import trimmed, unix_day
 from citespark.functions.ranking import latest_per_key
+from citespark.operators import citations
+from citespark.session import materialize, path_exists
 from citespark.sources.schemas import CITED_WORKS, WORKS
-from citespark.streaming.snapshots import SnapshotStore, fold_batches
-
-# ---- running a stream -------------------------------------------------------------------------
-
-
-def run_available(stream: DataFrame, store: SnapshotStore, step, checkpoint: str, name: str) -> None:
-    """Process every landed file not yet processed, then stop."""
-    q = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(fold_batches(store, step))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(f"stream {name} failed: {q.exception()}")
 
 
 def read_landed(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -42,24 +26,23 @@ def read_landed(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.parquet(path)
 
 
-# ---- upserts: one current row per key ---------------------------------------------------------
-
-
-def upsert_latest(key: str, order: str = "retrieved_at"):
-    """A batch step that keeps, per ``key``, the row with the latest ``order``.
-
-    An older record arriving after a newer one loses the comparison, so
-    arrival order never matters; replaying a batch changes nothing.
-    """
-
-    def step(prev, batch: DataFrame) -> dict[str, DataFrame]:
-        rows = batch if prev is None else prev["table"].unionByName(batch)
-        return {"table": latest_per_key(rows, key, order)}
-
-    return step
+def append_landed(stream: DataFrame, root: str) -> DataFrame:
+    """Append every landed file not yet taken to the table ``<root>/records``, then return the whole table."""
+    spark, table = stream.sparkSession, f"{root}/records"
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", table)
+        .option("checkpointLocation", f"{root}/progress")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if not path_exists(spark, table):  # nothing has landed yet
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(table)
 
 
-def works_upsert_rows(stream: DataFrame) -> DataFrame:
+def work_rows(stream: DataFrame) -> DataFrame:
     return stream.select(
         F.col("id").alias("work_id"),
         F.col("display_name").alias("title"),
@@ -71,7 +54,7 @@ def works_upsert_rows(stream: DataFrame) -> DataFrame:
     )
 
 
-def cited_upsert_rows(stream: DataFrame) -> DataFrame:
+def cited_rows(stream: DataFrame) -> DataFrame:
     return stream.select(
         F.col("id").alias("cited_id"), trimmed("issn_l").alias("issn_l"), "publication_year", "is_oa", "retrieved_at"
     )
@@ -79,117 +62,18 @@ def cited_upsert_rows(stream: DataFrame) -> DataFrame:
 
 def incremental_works_ingest(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
     """Ingest landed work records into a table with one current row per work id."""
-    store = SnapshotStore(spark, f"{root}/table")
-    rows = works_upsert_rows(read_landed(spark, landing, WORKS, max_files))
-    run_available(rows, store, upsert_latest("work_id"), f"{root}/checkpoint", "incremental_works_ingest")
-    return store.read("table")
+    return latest_per_key(append_landed(work_rows(read_landed(spark, landing, WORKS, max_files)), root), "work_id")
 
 
 def cited_works_upsert(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
     """Upsert landed cited-work records into the resolution table keyed by id."""
-    store = SnapshotStore(spark, f"{root}/table")
-    rows = cited_upsert_rows(read_landed(spark, landing, CITED_WORKS, max_files))
-    run_available(rows, store, upsert_latest("cited_id"), f"{root}/checkpoint", "cited_works_upsert")
-    return store.read("table")
-
-
-# ---- works per journal and year, kept current -------------------------------------------------
-
-
-def _retract_and_add(prev_state: DataFrame | None, incoming: DataFrame, key: list[str], order: str, value_cols: list[str]):
-    """Compare a batch's latest row per key with the kept state.
-
-    Returns ``(changes, new_state)``: ``changes`` has one ``+1`` row with the
-    new values for every key whose record the batch replaces (or adds), and
-    one ``-1`` row with the old values of every replaced key; ``new_state`` is
-    the state with those keys replaced.  An older record than the kept one,
-    or the same record again, changes nothing.
-    """
-    latest = latest_per_key(incoming, key, order)
-    if prev_state is None:
-        adds = latest.select(*value_cols, F.lit(1).alias("delta"))
-        return adds, latest
-    old = prev_state.select(*key, *[F.col(c).alias(f"_old_{c}") for c in [order, *value_cols]])
-    joined = latest.join(old, key, "left")
-    newer = joined.where(F.col(f"_old_{order}").isNull() | (F.col(order) > F.col(f"_old_{order}")))
-    adds = newer.select(*value_cols, F.lit(1).alias("delta"))
-    retracts = newer.where(F.col(f"_old_{order}").isNotNull()).select(
-        *[F.col(f"_old_{c}").alias(c) for c in value_cols], F.lit(-1).alias("delta")
-    )
-    new_state = latest_per_key(prev_state.unionByName(latest), key, order)
-    return adds.unionByName(retracts), new_state
-
-
-_WORK_VALUES = ["issn_l", "publication_year", "is_oa"]
-
-
-def fold_journal_year(prev, batch: DataFrame) -> dict[str, DataFrame]:
-    """Fold a batch of work records into the kept latest-record state and the per-journal counts.
-
-    Only the works a batch replaces or adds move the counts: their old
-    (journal, year, open) loses one, their new one gains one.  Groups that
-    reach zero disappear.
-    """
-    changes, state = _retract_and_add(None if prev is None else prev["state"], batch, ["work_id"], "retrieved_at", _WORK_VALUES)
-    d = changes.where(F.col("issn_l").isNotNull()).groupBy("issn_l", "publication_year").agg(
-        F.sum("delta").cast("long").alias("works_total"),
-        F.sum(F.when(F.coalesce("is_oa", F.lit(False)), F.col("delta")).otherwise(0)).cast("long").alias("works_oa"),
-    )
-    rows = d if prev is None else prev["result"].select("issn_l", "publication_year", "works_total", "works_oa").unionByName(d)
-    summed = rows.groupBy("issn_l", "publication_year").agg(
-        F.sum("works_total").cast("long").alias("works_total"), F.sum("works_oa").cast("long").alias("works_oa")
-    )
-    summed = summed.where(F.col("works_total") != 0).withColumn("works_non_oa", F.col("works_total") - F.col("works_oa"))
-    return {"state": state, "result": summed}
+    return latest_per_key(append_landed(cited_rows(read_landed(spark, landing, CITED_WORKS, max_files)), root), "cited_id")
 
 
 def streaming_works_by_journal_year(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Works per journal and year, kept current as work records land.
-
-    The latest record per work id is kept as a state table next to the
-    result; each micro-batch joins its records to that state, and only the
-    changes (retract the superseded record, add the new one) move the small
-    per-journal result.
-    """
-    store = SnapshotStore(spark, f"{root}/table")
-    rows = read_landed(spark, landing, WORKS, max_files).select(
-        F.col("id").alias("work_id"),
-        "retrieved_at",
-        trimmed("primary_location.source.issn_l").alias("issn_l"),
-        "publication_year",
-        F.col("open_access.is_oa").alias("is_oa"),
-    )
-    run_available(rows, store, fold_journal_year, f"{root}/checkpoint", "streaming_works_by_journal_year")
-    return store.read("result")
-
-
-# ---- fetch progress per day --------------------------------------------------------------------
-
-
-def fold_progress(prev, batch: DataFrame) -> dict[str, DataFrame]:
-    """Records per day add up; an id's first day moves only when an earlier record arrives."""
-    records = batch.groupBy("dataset", "day").agg(F.count(F.lit(1)).alias("records"), F.lit(0).cast("long").alias("new_ids"))
-    firsts = batch.groupBy("dataset", "id").agg(F.min("day").alias("day"))
-    if prev is None:
-        moves = firsts.select("dataset", "day", F.lit(1).alias("delta"))
-        state = firsts
-    else:
-        old = prev["firsts"].withColumnRenamed("day", "_old_day")
-        joined = firsts.join(old, ["dataset", "id"], "left").where(
-            F.col("_old_day").isNull() | (F.col("day") < F.col("_old_day"))
-        )
-        moves = joined.select("dataset", "day", F.lit(1).alias("delta")).unionByName(
-            joined.where(F.col("_old_day").isNotNull()).select("dataset", F.col("_old_day").alias("day"), F.lit(-1).alias("delta"))
-        )
-        state = prev["firsts"].unionByName(firsts).groupBy("dataset", "id").agg(F.min("day").alias("day"))
-    new_ids = moves.groupBy("dataset", "day").agg(F.lit(0).cast("long").alias("records"), F.sum("delta").cast("long").alias("new_ids"))
-    rows = records.unionByName(new_ids)
-    if prev is not None:
-        rows = prev["result"].unionByName(rows)
-    summed = rows.groupBy("dataset", "day").agg(
-        F.sum("records").cast("long").alias("records"), F.sum("new_ids").cast("long").alias("new_ids")
-    )
-    return {"firsts": state, "result": summed.where((F.col("records") != 0) | (F.col("new_ids") != 0))}
+    """Works per journal and year, kept current as work records land; the counts are written as a table."""
+    current = incremental_works_ingest(spark, landing, root, max_files)
+    return materialize(citations.works_by_journal_year(current), "streamed-works-by-journal-year")
 
 
 def fetch_progress_by_day(
@@ -197,16 +81,17 @@ def fetch_progress_by_day(
 ) -> DataFrame:
     """Records and newly seen ids fetched per UTC day, for work and cited-work lookups.
 
-    Both landed tables are read as one stream; the first day of every id is
-    kept as a state table so an earlier record arriving late moves the id's
-    count to its true first day.
+    An id is new on the earliest day any record of it was retrieved, whenever that record arrived.
     """
 
-    def ids(path, schema, name):
-        s = read_landed(spark, path, schema, max_files)
-        return s.select(F.lit(name).alias("dataset"), "id", unix_day("retrieved_at").alias("day"))
+    def ids(path: str, schema, name: str) -> DataFrame:
+        stream = read_landed(spark, path, schema, max_files)
+        return stream.select(F.lit(name).alias("dataset"), "id", unix_day("retrieved_at").alias("day"))
 
     both = ids(works_landing, WORKS, "works").unionByName(ids(cited_landing, CITED_WORKS, "cited_works"))
-    store = SnapshotStore(spark, f"{root}/table")
-    run_available(both, store, fold_progress, f"{root}/checkpoint", "fetch_progress_by_day")
-    return store.read("result").select("dataset", "day", "records", "new_ids")
+    per_id_day = append_landed(both, root).groupBy("dataset", "id", "day").agg(F.count(F.lit(1)).alias("records"))
+    per_id = per_id_day.groupBy("dataset", "id").agg(F.min("day").alias("day"))
+    records = per_id_day.select("dataset", "day", "records", F.lit(0).alias("new_ids"))
+    firsts = per_id.select("dataset", "day", F.lit(0).alias("records"), F.lit(1).alias("new_ids"))
+    sums = [F.sum(c).cast("long").alias(c) for c in ("records", "new_ids")]
+    return records.unionByName(firsts).groupBy("dataset", "day").agg(*sums)

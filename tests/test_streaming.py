@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -86,19 +87,28 @@ def test_fetch_progress_counts_records_and_first_days(spark):
     assert out.agg(F.sum("records")).first()[0] == 8
 
 
+def files_of(folder):
+    return {(f.name, f.stat().st_mtime_ns) for f in Path(folder).rglob("part-*.parquet")}
+
+
 def test_registered_job_resumes_where_it_stopped(spark):
+    """A second run writes nothing; a new file adds its own rows and leaves the written ones alone."""
     from citespark.plans import jobs
     from citespark.session import lasting_path
-    from citespark.streaming.snapshots import SnapshotStore
 
     folder = tempfile.mkdtemp()
-    land(spark, f"{folder}/works.parquet", BATCHES[:1], WORKS)
-    spark.read.parquet(f"{folder}/works.parquet").drop("part").coalesce(1).write.parquet(f"{folder}/copy/works.parquet")
-    first = as_set(jobs.incremental_works_ingest(spark, f"{folder}/copy"))
-    store = SnapshotStore(spark, lasting_path(spark, "incremental_works_ingest", f"{folder}/copy") + "/table")
-    done = store.committed_versions()
-    assert as_set(jobs.incremental_works_ingest(spark, f"{folder}/copy")) == first
-    assert store.committed_versions() == done
-    spark.createDataFrame(BATCHES[1], WORKS).coalesce(1).write.mode("append").parquet(f"{folder}/copy/works.parquet")
-    assert len(jobs.incremental_works_ingest(spark, f"{folder}/copy").collect()) == 3
-    assert len(store.committed_versions()) == len(done) + 1
+    table = lasting_path(spark, "incremental_works_ingest", folder) + "/records"
+    spark.createDataFrame(BATCHES[0], WORKS).coalesce(1).write.parquet(f"{folder}/works.parquet")
+    first = as_set(jobs.incremental_works_ingest(spark, folder))
+    done = files_of(table)
+    assert done and as_set(jobs.incremental_works_ingest(spark, folder)) == first
+    assert files_of(table) == done
+    spark.createDataFrame(BATCHES[1], WORKS).coalesce(1).write.mode("append").parquet(f"{folder}/works.parquet")
+    assert len(jobs.incremental_works_ingest(spark, folder).collect()) == 3
+    assert files_of(table) > done
+    assert spark.read.parquet(table).count() == len(BATCHES[0]) + len(BATCHES[1])
+
+
+def test_nothing_landed_gives_an_empty_table(spark):
+    landing, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    assert S.cited_works_upsert(spark, landing, root).collect() == []
