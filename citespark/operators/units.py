@@ -74,6 +74,23 @@ def unit_credits(
     return credits.groupBy("work_id", *UNIT).agg(F.max("confident").alias("confident"))
 
 
+def unit_credit_changes(before: DataFrame, after: DataFrame, refetched: DataFrame) -> DataFrame:
+    """Work and unit pairs whose credit differs between two credit tables.
+
+    ``refetched`` holds the ids of works whose own record is new (repeats allowed).
+    Where it lacks the work, the credit moved because other papers changed what its
+    authors are known for.
+    """
+
+    def named(credits: DataFrame, name: str) -> DataFrame:
+        return credits.select("work_id", *UNIT, F.when(F.col("confident"), "confident").otherwise("footnote").alias(name))
+
+    both = named(before, "credit_before").join(named(after, "credit_after"), ["work_id", *UNIT], "full")
+    changed = both.where(~F.col("credit_before").eqNullSafe(F.col("credit_after")))
+    new = refetched.select("work_id").distinct().withColumn("refetched", F.lit(True))
+    return changed.join(new, "work_id", "left").withColumn("refetched", F.coalesce("refetched", F.lit(False)))
+
+
 def confident(credits: DataFrame) -> DataFrame:
     return credits.where(F.col("confident")).select("work_id", *UNIT)
 

@@ -88,14 +88,16 @@ def _per_unit(df: DataFrame, name: str, order: str) -> DataFrame:
     return df.groupBy(*U.UNIT).agg(F.array_sort(F.collect_list(F.struct(order, *[c for c in cols if c != order]))).alias(name))
 
 
-def department_pages_bundle(spark: SparkSession, data_dir: str, window: ReportWindow = ReportWindow()) -> DataFrame:
+def department_pages_bundle(
+    spark: SparkSession, data_dir: str, window: ReportWindow = ReportWindow(), tables: str | None = None
+) -> DataFrame:
     """One document per department, school and college for the unit page.
 
     Every section is a per-unit aggregate bounded by its top-k or by the
     window's years, so nesting it into the unit's document is safe; units are
     joined on their key (one row each).
     """
-    u = UnitReports(spark, data_dir, window)
+    u = UnitReports(spark, data_dir, window, tables)
     c = u.c
     works = materialize(
         c.works("work_id", "publication_year", "issn_l", "raw_oa_status", "funder_names", "raw_title", "cited_by_count",

@@ -7,12 +7,15 @@ collected.  Parameters default to the home institution's settings.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from citespark import __version__
 from citespark.config import HOME_ROR, ReportWindow
 from citespark.functions.columns import timestamp_utc
 from citespark.operators import affiliations as K
@@ -29,7 +32,8 @@ from citespark.operators.related import related_journals as _related
 from citespark.operators.title_repair import title_repair_worklist as _title_repair
 from citespark.plans.catalog import Catalog
 from citespark.streaming import jobs as S
-from citespark.session import lasting_path, materialize
+from citespark.session import kept, lasting_path, materialize, state_of_files
+from citespark.sources.tables import table_path
 
 STAT_COLUMNS = ("work_id", "is_oa", "cited_by_count", "issn_l")
 LIVE_COLUMNS = (
@@ -328,14 +332,26 @@ def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 class Attribution:
     """The classification run's intermediate tables over one catalog.
 
-    The per-authorship text evidence and the full classification are written
-    once under the checkpoint root; every later step reads them back.  The
+    The per-authorship text evidence is written once per run.  The finished
+    classification is kept for later runs, for as long as the landed works and the
+    lookups stay the same; with ``tables``, the folder of an earlier
+    ``build_classification``, that run's classification is read instead.  The
     rule-based classes in between are a cheap projection of the evidence and
     are not written.
     """
 
-    def __init__(self, c: Catalog):
+    def __init__(self, c: Catalog, tables: str | None = None):
         self.c = c
+        self.tables = tables
+
+    def kept(self, name: str, build, *settings) -> DataFrame:
+        """A finished table of an earlier run over the same input and settings, or a new one."""
+        if self.tables:
+            return self.c.spark.read.parquet(f"{self.tables.rstrip('/')}/{name}")
+        inputs = ("works", "unit_lookup", "school_patterns", "school_rollups", "author_overrides")
+        files = state_of_files(self.c.spark, [table_path(self.c.data_dir, n) for n in inputs])
+        asked = repr((__version__, self.c.institution, sorted((k, str(v)) for k, v in self.c.before.items()), *settings))
+        return kept(self.c.spark, name, f"{files}-{hashlib.sha256(asked.encode()).hexdigest()[:16]}", build)
 
     @cached_property
     def evidence(self) -> DataFrame:
@@ -353,8 +369,10 @@ class Attribution:
 
     @cached_property
     def classification(self) -> DataFrame:
-        rows = K.department_classification(self.classified, self.known, self.c.raw("author_overrides"))
-        return materialize(rows, "department_classification")
+        return self.kept(
+            "work_classification",
+            lambda: K.department_classification(self.classified, self.known, self.c.raw("author_overrides")),
+        )
 
 
 def _attr(spark, data_dir) -> Attribution:
@@ -424,111 +442,136 @@ def learned_department_classifier(spark: SparkSession, data_dir: str) -> DataFra
 
 
 class UnitReports:
-    """Credit and the shared inputs of every unit report."""
+    """Credit and the shared inputs of every unit report.
 
-    def __init__(self, spark: SparkSession, data_dir: str, window: ReportWindow = ReportWindow()):
-        self.c = Catalog(spark, data_dir, window=window)
-        self.a = Attribution(self.c)
+    Credits are kept from run to run like the classification they rest on, so only
+    the first report after new data reads affiliation text.  ``tables`` names the folder of
+    an earlier ``build_classification`` whose credits to read instead; its window
+    must be the same.  ``before`` leaves out records retrieved later.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        window: ReportWindow = ReportWindow(),
+        tables: str | None = None,
+        before: dict[str, Column] | None = None,
+    ):
+        self.c = Catalog(spark, data_dir, window=window, before=before)
+        self.a = Attribution(self.c, tables)
         self.window = window
 
     @cached_property
     def credits(self) -> DataFrame:
-        works = self.c.works("work_id", "publication_year")
-        credits = U.unit_credits(
-            self.a.classification, works, self.c.raw("unit_lookup"), self.c.raw("school_rollups"), self.window
-        )
-        return materialize(credits, "unit_credits")
+        def build() -> DataFrame:
+            works = self.c.works("work_id", "publication_year")
+            lookups = self.c.raw("unit_lookup"), self.c.raw("school_rollups")
+            return U.unit_credits(self.a.classification, works, *lookups, self.window)
+
+        return self.a.kept("unit_credits", build, self.window)
 
     @property
     def classed(self) -> DataFrame:
         return _classed(self.c)
 
 
-def unit_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return UnitReports(spark, data_dir).credits
+def unit_credits(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    return UnitReports(spark, data_dir, tables=tables).credits
 
 
-def unit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_stats(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_stats(u.credits, u.c.edges)
 
 
-def unit_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_trends(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_trends(u.credits, u.c.works("work_id", "publication_year"))
 
 
-def unit_oa_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_oa_breakdown(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_oa_breakdown(u.credits, u.c.works("work_id", "raw_oa_status"))
 
 
-def unit_top_journals_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_top_journals_published(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_top_journals_published(u.credits, u.c.works("work_id", "issn_l"), u.c.by_title)
 
 
-def unit_top_journals_cited(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_top_journals_cited(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_top_journals_cited(u.credits, u.c.edges, u.c.by_title)
 
 
-def unit_top_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_top_subjects(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_top_subjects(u.credits, u.c.works("work_id", "issn_l"), u.c.by_title)
 
 
-def unit_top_funders(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_top_funders(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_top_funders(u.credits, u.c.works("work_id", "funder_names"))
 
 
-def unit_top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_top_publishers(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_top_publishers(u.credits, u.c.works("work_id", "issn_l"), u.c.merged, u.c.raw("publisher_aliases"))
 
 
-def unit_top_cited_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_top_cited_works(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     works = u.c.works("work_id", "raw_title", "publication_year", "cited_by_count")
     return U.unit_top_cited_works(u.credits, works)
 
 
-def unit_books_and_other(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_books_and_other(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_books_and_other(u.credits, u.classed)
 
 
-def unit_top_book_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_top_book_series(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_top_book_series(u.credits, u.classed)
 
 
-def unit_top_cited_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def unit_top_cited_books(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.unit_top_cited_books(u.credits, u.classed)
 
 
-def footnote_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def footnote_skew(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.footnote_skew(U.unit_stats(u.credits, u.c.edges))
 
 
-def book_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def book_funnel(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.book_funnel(u.classed, u.c.home_authorships, u.a.classification, u.window)
 
 
-def journal_usage_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def journal_usage_by_unit(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.journal_usage_by_unit(u.credits, u.c.journal_works, u.c.edges, u.c.by_title)
 
 
-def spot_check_authors(spark: SparkSession, data_dir: str, max_books: int = 3) -> DataFrame:
-    u = UnitReports(spark, data_dir)
+def spot_check_authors(spark: SparkSession, data_dir: str, max_books: int = 3, tables: str | None = None) -> DataFrame:
+    u = UnitReports(spark, data_dir, tables=tables)
     return U.spot_check_authors(u.credits, u.classed, u.c.home_authorships, u.c.works("work_id", "authorships"), max_books)
 
 
+def unit_credit_changes(
+    spark: SparkSession, data_dir: str, refresh_start: datetime = datetime(2026, 9, 18, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Works whose unit credit a refresh changed: credits kept from before it against those of today."""
+    start = F.lit(refresh_start)
+    before = UnitReports(spark, data_dir, before={"works": start}).credits
+    after = UnitReports(spark, data_dir)
+    refetched = after.c.raw("works").where(F.col("retrieved_at") >= start).select(F.col("id").alias("work_id"))
+    return U.unit_credit_changes(before, after.credits, refetched)
+
+
 def refresh_change_report(
     spark: SparkSession, data_dir: str, works_since: date = date(2026, 9, 18), cited_since: date = date(2026, 10, 17)
 ) -> DataFrame:

@@ -85,10 +85,11 @@ def build_classification(spark: SparkSession, data_dir: str, out_dir: str, windo
     write_table(u.credits, f"{out}/unit_credits")
 
 
-def build_reports(spark: SparkSession, data_dir: str, out_dir: str, fiscal_year: int) -> None:
+def build_reports(spark: SparkSession, data_dir: str, out_dir: str, fiscal_year: int, tables: str | None = None) -> None:
+    """``tables`` is the folder that ``build_classification`` wrote, to report its credits."""
     out = out_dir.rstrip("/")
     bundles.write_bundle(bundles.overview_bundle(spark, data_dir), f"{out}/overview")
-    pages = bundles.department_pages_bundle(spark, data_dir)
+    pages = bundles.department_pages_bundle(spark, data_dir, tables=tables)
     pages.write.mode("errorifexists").partitionBy("unit_kind").json(f"{out}/unit_pages")
     works = Catalog(spark, data_dir).works(
         "work_id", "raw_title", "publication_date", "raw_type", "raw_source_name", "issn_l", "is_oa"

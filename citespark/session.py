@@ -69,3 +69,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def state_of_files(spark: SparkSession, paths: list[str]) -> str:
+    """A digest that changes when a file is added to, removed from or rewritten in any of ``paths``."""
+    jvm = spark.sparkContext._jvm
+    seen = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        size, status = fs.getContentSummary(p), fs.getFileStatus(p)
+        seen.append((path, size.getLength(), size.getFileCount(), status.getModificationTime()))
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:32]
+
+
+def kept(spark: SparkSession, name: str, key: str, build):
+    """The table that ``build()`` gives, written once under the checkpoint root for each ``key`` and
+    read back by every later run.
+
+    ``key`` must name everything the table depends on.  A run that fails leaves an
+    unfinished copy that no reader takes; runs at the same time may write one each.
+    """
+    folder = f"{checkpoint_root(spark)}/{name}/{key}"
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    if found:
+        return spark.read.parquet(min(f.getPath().getParent().toString() for f in found))
+    path = f"{folder}/{uuid.uuid4().hex}"
+    build().write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
