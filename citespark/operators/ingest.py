@@ -7,7 +7,7 @@ per id, the one retrieved last.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +95,44 @@ def ingest_works(works: DataFrame) -> DataFrame:
     return current_works(works, INGESTED_WORK_COLUMNS)
 
 
+_FUNDER = "struct<id: string, name: string, display_name: string>"
+_GRANT = "struct<funder: string, funder_display_name: string>"
+
+# Works as result pages carry them: funders are read as text, since their shape changed over the years.
+PAGE_WORKS = (
+    "id string, display_name string, publication_year int, cited_by_count bigint, retrieved_at timestamp, "
+    f"funders string, grants array<{_GRANT}>"
+)
+
+
+def page_funder_names() -> Column:
+    """One name per funder of a fetched record, whichever way the record lists them.
+
+    The list is ``funders`` itself, ``funders.awards`` or, in the oldest records, ``grants``.
+    A funder without a name goes by the end of its id.
+    """
+
+    def named(funder_id: Column, *names: Column) -> Column:
+        tail = F.substring_index(funder_id, "/", -1)
+        return first_non_blank(*names, tail, F.lit("Unknown Funder"))
+
+    listed = F.when(F.col("funders").startswith("["), F.from_json("funders", f"array<{_FUNDER}>")).otherwise(
+        F.from_json("funders", f"struct<awards: array<{_FUNDER}>>")["awards"]
+    )
+    from_funders = F.transform(listed, lambda f: named(f["id"], f["name"], f["display_name"]))
+    from_grants = F.transform("grants", lambda g: named(g["funder"], g["funder_display_name"]))
+    return F.coalesce(F.when(F.size(from_funders) > 0, from_funders), from_grants, F.array().cast("array<string>"))
+
+
+def ingest_page_works(records: DataFrame) -> DataFrame:
+    """One current row per work from the records (``PAGE_WORKS``) of result pages."""
+    flat = records.select(
+        F.col("id").alias("work_id"), F.col("display_name").alias("title"), "publication_year", "cited_by_count",
+        page_funder_names().alias("funder_names"), "retrieved_at",
+    )
+    return latest_per_key(flat, "work_id")
+
+
 def ingest_cited_works(cited_works: DataFrame) -> DataFrame:
     """One current record per cited work: its journal, year, open flag and type."""
     flat = cited_works.select(
@@ -135,8 +173,8 @@ def home_authorships(works: DataFrame, institution: Institution = Institution())
     )
 
 
-def flatten_journal_metadata(journal_sources: DataFrame) -> DataFrame:
-    """Publisher, type and the subject levels of the strongest topic of every source record.
+def flatten_journal_metadata(journal_sources: DataFrame, key: Sequence[str] = ("source_id",)) -> DataFrame:
+    """Publisher, type and the subject levels of the strongest topic of every source's latest record.
 
     The strongest topic is the highest ``count`` (NULL as 0), the earliest in
     array order on ties; all three levels come from that one topic.  The
@@ -151,7 +189,7 @@ def flatten_journal_metadata(journal_sources: DataFrame) -> DataFrame:
         "topics",
         "retrieved_at",
     )
-    flat = latest_per_key(flat, "source_id")
+    flat = latest_per_key(flat, key)
     ranked = F.transform(
         F.coalesce(F.col("topics"), F.array()),
         lambda t, i: F.struct(F.coalesce(t["count"], F.lit(0)).alias("c"), (-i).alias("o"), t.alias("t")),

@@ -202,6 +202,12 @@ def other_types(works_classed: DataFrame) -> DataFrame:
     )
 
 
+def other_types_and_total(works_classed: DataFrame) -> DataFrame:
+    """``other_types`` with their total, from one pass: ``is_total`` marks its row."""
+    others = works_classed.where(F.col("work_class") == "Other").rollup(F.col("raw_type").alias("type"))
+    return others.agg(F.count(F.lit(1)).alias("count"), (F.grouping_id() == 1).alias("is_total"))
+
+
 def top_work_fields(works: DataFrame, n: int = 15) -> DataFrame:
     """Research fields most common among works, by each work's own primary topic."""
     return count_top_n(works, "topic_field", n)

@@ -49,7 +49,7 @@ def overview_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     classed = O.with_work_class(works, c.raw("excluded_book_sources"))
     freshness = M.data_freshness({n: c.raw(n) for n in ("works", "cited_works", "journal_sources")})
     built = spark.range(1).select(F.current_timestamp().alias("generated_at"))
-    other = O.other_types(classed)
+    other = materialize(O.other_types_and_total(classed), "other_types")
     parts = [
         section(built, "generated_at"),
         section(freshness, "retrieved_at"),
@@ -65,7 +65,8 @@ def overview_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
         section(O.books_summary(classed), "books"),
         section(O.top_book_series(classed), "top_book_series", "rank"),
         section(O.top_cited_books(classed), "top_cited_books", "rank"),
-        section(other, "other_types"),
+        section(other.where(~F.col("is_total")).drop("is_total"), "other_types"),
+        section(other.where("is_total").select(F.col("count").alias("total")), "other_total"),
         section(J.journal_browse_table(by_title), "journals", "rank"),
     ]
     return _stack([materialize(p, "overview_section") for p in parts])
@@ -128,3 +129,19 @@ def department_pages_bundle(
     doc = doc.withColumn("window_first_year", F.lit(window.first_year)).withColumn("window_last_year", F.lit(window.as_of_year))
     body = F.to_json(F.struct(*[F.col(x) for x in doc.columns]), {"ignoreNullFields": "false"})
     return doc.select(*U.UNIT, body.alias("document"))
+
+
+UNIT_GROUPS = {"department": "departments", "school": "schools", "college": "colleges"}
+
+
+def units_by_name(pages: DataFrame) -> DataFrame:
+    """All unit documents as one JSON object, ``{"departments": {name: document, ...}, "schools": ...}``.
+
+    The unit page looks a unit up in it by kind and name.  It has one entry of bounded size
+    for each unit of the org chart, whatever the number of works.
+    """
+    name = F.btrim(F.to_json(F.array("unit_name")), F.lit("[]"))
+    entries = pages.groupBy("unit_kind").agg(F.array_sort(F.collect_list(F.concat(name, F.lit(": "), "document"))).alias("entries"))
+    found = entries.agg(F.map_from_entries(F.collect_list(F.struct("unit_kind", F.array_join("entries", ", ")))).alias("kinds"))
+    groups = [F.concat(F.lit(f'"{group}": {{'), F.coalesce(F.col("kinds")[kind], F.lit("")), F.lit("}")) for kind, group in UNIT_GROUPS.items()]
+    return found.select(F.concat(F.lit("{"), F.concat_ws(", ", *groups), F.lit("}")).alias("value"))

@@ -25,6 +25,7 @@ from citespark.operators import journals as J
 from citespark.operators import live as L
 from citespark.operators import maintenance as M
 from citespark.operators import overview as O
+from citespark.operators import packages as P
 from citespark.operators import units as U
 from citespark.operators.classifier import learned_department_classifier as _learned
 from citespark.operators.ingest import INGESTED_WORK_COLUMNS
@@ -140,6 +141,12 @@ def related_journals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
     return _related(c.edges, c.by_title, n)
 
 
+def publisher_package_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    closed = P.closed_citations(C.distinct_cited_ids(c.journal_works), c.cited)
+    return P.publisher_package_usage(c.merged, c.raw("publisher_aliases"), closed)
+
+
 def title_repair_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalog(spark, data_dir)
     return _title_repair(c.titled, c.metadata)

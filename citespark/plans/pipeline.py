@@ -13,24 +13,33 @@ table behind and nothing is deleted.
 * ``build_classification``: the work classification table, the review
   worklist (header CSV for hand editing), the multi-department author list
   and the unit credit table every unit report reads.
-* ``build_reports``: the overview bundle, the unit-page bundle and the
-  fiscal-year listing (header CSV).
+* ``build_reports``: the overview bundle, the unit-page bundle (a line per unit, and
+  one object keyed by kind and name that the unit page looks units up in) and
+  the fiscal-year listing (header CSV).
+
+Fetched result pages are taken in by ``ingest_result_pages`` (works) and
+``continue_journal_lookup`` (journal records, run after run into one table).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citespark.config import ReportWindow
 from citespark.operators import citations as C
 from citespark.operators import journals as J
 from citespark.operators import overview as O
+from citespark.operators.journals import METADATA
 from citespark.operators.affiliations import authors_with_multiple_departments, review_worklist
-from citespark.operators.ingest import INGESTED_WORK_COLUMNS
+from citespark.operators.ingest import INGESTED_WORK_COLUMNS, PAGE_WORKS, flatten_journal_metadata, ingest_page_works
 from citespark.plans import bundles
 from citespark.plans.catalog import Catalog
 from citespark.plans.jobs import UnitReports
+from citespark.functions.columns import trimmed
 from citespark.session import path_exists
+from citespark.sources.result_pages import read_result_pages
+from citespark.sources.schemas import JOURNAL_SOURCES
 
 SUMMARY_CSV_SCHEMA = (
     "issn_l string, source_name string, works_total long, works_oa long, works_non_oa long, "
@@ -91,6 +100,8 @@ def build_reports(spark: SparkSession, data_dir: str, out_dir: str, fiscal_year:
     bundles.write_bundle(bundles.overview_bundle(spark, data_dir), f"{out}/overview")
     pages = bundles.department_pages_bundle(spark, data_dir, tables=tables)
     pages.write.mode("errorifexists").partitionBy("unit_kind").json(f"{out}/unit_pages")
+    written = spark.read.json(f"{out}/unit_pages", schema="unit_kind string, unit_name string, document string")
+    bundles.units_by_name(written).write.mode("errorifexists").text(f"{out}/units_by_name")
     works = Catalog(spark, data_dir).works(
         "work_id", "raw_title", "publication_date", "raw_type", "raw_source_name", "issn_l", "is_oa"
     )
@@ -112,3 +123,30 @@ def top_journals_from_tables(spark: SparkSession, out_dir: str, metric: str, n:
         )
     by_issn = spark.read.parquet(f"{out}/journal_summary_merged")
     return J.top_journals(J.summary_or_fallback(by_title, by_issn), metric, n)
+
+
+def ingest_result_pages(spark: SparkSession, pages: str, damaged: str) -> DataFrame:
+    """The works table of fetched result pages; damaged records go to the new table ``damaged`` as they came."""
+    records, broken = read_result_pages(spark, pages, spark.createDataFrame([], PAGE_WORKS).schema)
+    write_table(broken, damaged)
+    return ingest_page_works(records)
+
+
+def continue_journal_lookup(spark: SparkSession, pages: str, table: str, wanted: DataFrame) -> DataFrame:
+    """Take from newly landed source pages the records of ``wanted`` journals (issn_l) that no earlier run answered.
+
+    They are flattened and appended to the Parquet folder ``table`` as its next ``run``; the whole
+    table is returned.  Records of journals that nobody asked for or that are already answered are
+    ignored, even newer ones, so a further run over the same pages changes nothing.
+    """
+    asked = wanted.select(trimmed("issn_l").alias("issn_l")).where(F.col("issn_l").isNotNull()).distinct()
+    run = 1
+    if path_exists(spark, table):
+        answered = spark.read.parquet(table)
+        run += answered.agg(F.max("run")).first()[0] or 0
+        asked = asked.join(answered.select("issn_l"), "issn_l", "left_anti")
+    records, _ = read_result_pages(spark, pages, JOURNAL_SOURCES)
+    accepted = records.withColumn("issn_l", trimmed("issn_l")).join(asked, "issn_l", "left_semi")
+    rows = flatten_journal_metadata(accepted, ("issn_l", "source_id")).select("issn_l", "source_id", *METADATA, F.lit(run).alias("run"))
+    rows.write.mode("append").parquet(table)
+    return spark.read.parquet(table)

@@ -1,5 +1,6 @@
 """Written tables read back equal the jobs' results."""
 
+import json
 import tempfile
 
 from pyspark.sql import functions as F
@@ -49,7 +50,13 @@ def test_classification_and_reports_are_written(spark):
     assert spark.read.parquet(f"{out}/unit_credits").count() == jobs.unit_credits(spark, data).count()
     sections = {r["section"] for r in spark.read.json(f"{out}/overview").select("section").distinct().collect()}
     assert {"stats", "journals", "top_journals_cited", "generated_at"} <= sections
-    assert spark.read.json(f"{out}/unit_pages").count() > 0
+    assert "other_total" in sections
+    pages = spark.read.json(f"{out}/unit_pages").collect()
+    (line,) = spark.read.text(f"{out}/units_by_name").collect()
+    units = json.loads(line["value"])
+    assert set(units) == {"departments", "schools", "colleges"} and sum(map(len, units.values())) == len(pages) > 0
+    for page in pages:
+        assert units[f"{page['unit_kind']}s"][page["unit_name"]] == json.loads(page["document"])
 
 
 def test_csv_keeps_outer_spaces(spark):
