@@ -43,10 +43,11 @@ class WordEncoder(dict):
     # str.split takes these for white space; the tokenizer doesn't.
     SEPARATORS = "\x1c\x1d\x1e\x1f"
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, most_words: int = WORD_CACHE):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
+        self.most_words = most_words
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.normalize = self.tokenizer.model, self.tokenizer.normalizer.normalize_str
@@ -54,14 +55,14 @@ class WordEncoder(dict):
         self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORD_CACHE:
+        if len(self) >= self.most_words:
             self.clear()
         plain = word.lower() if word.isascii() else self.normalize(word)
         ids = self[word] = b"".join([self.parts.get(p) or self.merge(p) for p in self.PARTS.findall(plain)])
         return ids
 
     def merge(self, part: str) -> bytes:
-        if len(self.parts) >= WORD_CACHE:
+        if len(self.parts) >= self.most_words:
             self.parts.clear()
         signs = part if part.isascii() and part.isprintable() else self.to_byte_signs(part)[0][0]
         ids = self.parts[part] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(signs)])
@@ -74,19 +75,30 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+_encoders: dict[int, WordEncoder] = {}
+
+
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, task_words: int | None = None) -> DataFrame:
     """The token ids of every whole text, ended by ``END_ID`` and cut into pieces
     of ``capacity`` ids; only the last piece of a document may be shorter.
 
     Returns doc_id, piece (from 0), start (ids of the document before it),
     length and ids.  A null text counts as empty: one piece with the end id.
+
+    A Python worker keeps the ids of up to ``WORD_CACHE`` words for its later tasks, some
+    90 MB.  With ``task_words`` it keeps that many and frees them after each task, which
+    costs about a third more time and leaves the memory to later stages.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
     end, step = END_ID.to_bytes(4, "little"), 4 * capacity
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)  # ends with the task, so that later stages have its memory
+        if task_words:
+            encoder = WordEncoder(shared.value, task_words)
+        else:
+            key = hash(shared.value)
+            encoder = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(shared.value))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -175,16 +187,16 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, task_words: int | None = None) -> DataFrame:
     """Pack whole documents into as few sequences of ``capacity`` tokens as best fit finds.
 
     Returns one row per piece: doc_id, piece, start, length, ids_crc32 (of the
     ids as little-endian unsigned 32-bit numbers), sequence_id and offset.
     Empty and null texts take one place, for their end id; repeated rows are
     packed as often as they occur; no rows give no sequences.  Other columns of
-    ``docs`` are ignored.
+    ``docs`` are ignored.  ``task_words``: see ``token_pieces``.
     """
-    pieces = token_pieces(docs, tokenizer_path, capacity).select(
+    pieces = token_pieces(docs, tokenizer_path, capacity, task_words).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
     )
     return place_pieces(materialize(pieces, "packing-pieces"), capacity)
