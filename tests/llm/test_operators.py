@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +115,36 @@ def test_nearest_vectors_match_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_distances_rule_out_most_vectors_of_other_clusters():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(6, 12)) * 900
+    vectors = np.floor(centres[rng.integers(0, 6, 2000)] + rng.normal(size=(2000, 12)) * 20)
+    leaves = [{"page": 0, **leaf} for leaf in nearest.leaves_of(np.arange(2000), vectors)]
+    group = nearest.Neighbours(np.arange(50), vectors[:50], np.full(50, -np.inf), 5)
+    group.visit(pa.RecordBatch.from_pylist(leaves, nearest._leaf_schema()))
+    for q in range(50):
+        scores = vectors @ vectors[q]
+        order = [i for i in np.lexsort((np.arange(2000), -scores)) if i != q][:5]
+        assert group.best_ids[q].tolist() == order
+        assert group.best_scores[q].tolist() == scores[order].tolist()
+    assert group.scored < 50 * 2000 / 2
+
+
+def test_queries_in_several_blocks_and_no_vectors_at_all(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_BYTES", 8 * 3 * 7)
+    rows = [(i, [float(i % 5), 1.0, -float(i)]) for i in range(30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(table, F.lit(True), 2).collect()
+    whole = 256 * np.array([v for _, v in rows])
+    expected = set()
+    for q in range(30):
+        scores = whole @ whole[q]
+        order = [i for i in np.lexsort((np.arange(30), -scores)) if i != q][:2]
+        expected |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(order, 1)}
+    assert {tuple(r) for r in found} == expected
+    assert nearest.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
 def test_similar_documents_match_brute_force(spark):
     texts = {i: prose(i, 200) for i in range(20)}
     for i in range(20, 60):  # edited copies of three texts, in long chains
