@@ -101,6 +101,16 @@ def citations_by_journal(matrix: DataFrame) -> DataFrame:
     return _rollup(matrix, ["issn_l"])
 
 
+def citation_rollups(matrix: DataFrame) -> DataFrame:
+    """Both rollups from one pass over the matrix; ``all_years`` marks a journal's total,
+    which a row of unknown cited year is not."""
+    return matrix.rollup("issn_l", "cited_year").agg(
+        (F.grouping("cited_year") == 1).alias("all_years"),
+        (F.grouping("issn_l") == 1).alias("_all"),
+        *[F.sum(c).cast("long").alias(c) for c in ("citations_total", "citations_oa", "citations_non_oa")],
+    ).where(~F.col("_all")).drop("_all")
+
+
 def distinct_cited_ids(works_current: DataFrame) -> DataFrame:
     """How many distinct home works cite each referenced id.
 

@@ -16,17 +16,16 @@ DISTINCT_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_cited_works(edges: DataFrame) -> DataFrame:
+def distinct_cited_works(citing: DataFrame, cited: DataFrame) -> DataFrame:
     """Per cited journal: counted edges and the exact number of distinct works cited.
 
-    The edge table comes out of a join on ``cited_id``, so it is already
-    hash-partitioned by cited id: grouping by (cited id, journal) needs no
-    new shuffle, and the per-journal totals are partial aggregates.  Exact
-    counting therefore costs no more than a sketch here.
+    ``citing`` has the number of ``citing_works`` per ``cited_id``, so a work that a
+    third of all others cite is one row when it meets its record, and every journal's
+    distinct works are plain rows to count.  Exact counting costs no more than a sketch here.
     """
-    per_cited = counted_edges(edges).groupBy("cited_id", "cited_issn_l").agg(F.count(F.lit(1)).alias("_n"))
-    return per_cited.groupBy(F.col("cited_issn_l").alias("issn_l")).agg(
-        F.sum("_n").cast("long").alias("edges"), F.count(F.lit(1)).cast("double").alias("distinct_cited")
+    journals = cited.where(F.col("issn_l").isNotNull()).select("cited_id", "issn_l")
+    return citing.join(journals, "cited_id").groupBy("issn_l").agg(
+        F.sum("citing_works").cast("long").alias("edges"), F.count(F.lit(1)).cast("double").alias("distinct_cited")
     )
 
 

@@ -27,15 +27,14 @@ def data_freshness(datasets: dict[str, DataFrame]) -> DataFrame:
 def pending_source_issns(works: DataFrame, cited_works: DataFrame, journal_sources: DataFrame) -> DataFrame:
     """ISSN-Ls in use without a journal record: the keys a metadata refresh must fetch.
 
-    Each side is reduced to distinct (ISSN-L, id) pairs and anti-joined with
-    the known ISSN-Ls before the two sides meet.
+    Each side is counted per ISSN-L before it meets the known ones, so a journal
+    that holds a third of all records is one row in the joins.
     """
     known = journal_sources.select(trimmed("issn_l").alias("issn_l")).where(F.col("issn_l").isNotNull()).distinct()
 
     def usage(df: DataFrame, issn: str, name: str) -> DataFrame:
         pairs = df.select(trimmed(issn).alias("issn_l"), F.col("id")).where(F.col("issn_l").isNotNull())
-        pending = pairs.join(known, "issn_l", "left_anti")
-        return pending.groupBy("issn_l").agg(F.count_distinct("id").alias(name))
+        return pairs.groupBy("issn_l").agg(F.count_distinct("id").alias(name)).join(known, "issn_l", "left_anti")
 
     w = usage(works, "primary_location.source.issn_l", "used_by_works")
     c = usage(cited_works, "issn_l", "used_by_cited")

@@ -247,11 +247,13 @@ def apc_by_publisher(works: DataFrame, publishers: DataFrame, aliases: DataFrame
     """Works and list-price publication charges per publisher (aliases merged) and year.
 
     ``publishers`` has one ``publisher`` per ``issn_l``; works without one form a
-    group of their own.
+    group of their own.  Works are summed per journal before its publisher is looked up.
     """
     known = canonical_publisher(publishers.select("issn_l", "publisher"), aliases)
-    return works.join(known, "issn_l", "left").groupBy("publisher", "publication_year").agg(
+    per_issn = works.groupBy("issn_l", "publication_year").agg(
         F.count(F.lit(1)).alias("works_total"),
         F.count("apc_usd").alias("works_with_apc"),
         F.sum(F.coalesce("apc_usd", F.lit(0.0))).alias("apc_total_usd"),
     )
+    sums = [F.sum(c).alias(c) for c in ("works_total", "works_with_apc", "apc_total_usd")]
+    return per_issn.join(known, "issn_l", "left").groupBy("publisher", "publication_year").agg(*sums)

@@ -142,24 +142,39 @@ def _rank_journals(counted: DataFrame, n: int) -> DataFrame:
     return ranked.select(*UNIT, F.col("rank").cast("int"), "name", "issn_ls", "count")
 
 
+def _works_per_issn(credits: DataFrame, works: DataFrame) -> DataFrame:
+    """Confidently credited works per unit and ISSN-L.  Rankings count before they look a
+    journal up, so one that holds a third of all works meets the journal table as a row per unit."""
+    rows = confident(credits).join(works.select("work_id", "issn_l"), "work_id").where(F.col("issn_l").isNotNull())
+    return rows.groupBy(*UNIT, "issn_l").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _top_names(counted: DataFrame, n: int) -> DataFrame:
+    """Per unit, the names with the largest sums of ``_n``, ties by name."""
+    summed = counted.groupBy(*UNIT, "name").agg(F.sum("_n").cast("long").alias("count"))
+    ranked = top_n_per_group(summed, list(UNIT), [F.col("count").desc(), F.col("name").asc()], n)
+    return ranked.select(*UNIT, F.col("rank").cast("int"), "name", "count")
+
+
 def unit_top_journals_published(credits: DataFrame, works: DataFrame, by_title: DataFrame, n: int = 15) -> DataFrame:
     """Per unit, the journals its recent confident works appear in most."""
-    rows = confident(credits).join(works.select("work_id", "issn_l"), "work_id").join(journal_of_issn(by_title), "issn_l")
-    counted = rows.groupBy(*UNIT, "issn_ls", "name").agg(F.count(F.lit(1)).alias("count"))
-    return _rank_journals(counted, n)
+    rows = _works_per_issn(credits, works).join(journal_of_issn(by_title), "issn_l")
+    return _rank_journals(rows.groupBy(*UNIT, "issn_ls", "name").agg(F.sum("_n").cast("long").alias("count")), n)
 
 
 def unit_top_journals_cited(credits: DataFrame, edges: DataFrame, by_title: DataFrame, n: int = 15) -> DataFrame:
     """Per unit, the journals its recent confident works cite most.
 
     Edges are first reduced to (work, cited journal) counts, so the join with
-    credits multiplies journals per work by units, not edges by units.
+    credits multiplies journals per work by units, not edges by units; these are
+    summed per unit and ISSN-L before the journal is looked up.
     """
     counted_edges = edges.where(F.col("resolved") & F.col("cited_issn_l").isNotNull())
     per_work = counted_edges.groupBy(F.col("citing_work_id").alias("work_id"), F.col("cited_issn_l").alias("issn_l")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    rows = confident(credits).join(per_work, "work_id").join(journal_of_issn(by_title), "issn_l")
+    per_issn = confident(credits).join(per_work, "work_id").groupBy(*UNIT, "issn_l").agg(F.sum("_n").alias("_n"))
+    rows = per_issn.join(journal_of_issn(by_title), "issn_l")
     counted = rows.groupBy(*UNIT, "issn_ls", "name").agg(F.sum("_n").cast("long").alias("count"))
     return _rank_journals(counted, n)
 
@@ -173,8 +188,7 @@ def unit_top_funders(credits: DataFrame, works: DataFrame, n: int = 15) -> DataF
 def unit_top_publishers(credits: DataFrame, works: DataFrame, merged: DataFrame, aliases: DataFrame, n: int = 15) -> DataFrame:
     """Per unit, the publishers of the journals its recent confident works appear in, aliases merged."""
     pubs = canonical_publisher(merged.select("issn_l", "publisher"), aliases).where(F.col("publisher").isNotNull())
-    rows = confident(credits).join(works.select("work_id", "issn_l"), "work_id").join(pubs, "issn_l")
-    return count_top_n(rows.select(*UNIT, "publisher"), "publisher", n, UNIT)
+    return _top_names(_works_per_issn(credits, works).join(pubs.withColumnRenamed("publisher", "name"), "issn_l"), n)
 
 
 def _top_cited(rows: DataFrame, n: int) -> DataFrame:
@@ -265,10 +279,9 @@ def unit_top_subjects(credits: DataFrame, works: DataFrame, by_title: DataFrame,
     disciplinary spread next to its journal list.
     """
     fields = by_title.where(~is_blank("subject_field")).select(
-        F.explode(F.split("issn_ls", "; ")).alias("issn_l"), F.col("subject_field").alias("field")
+        F.explode(F.split("issn_ls", "; ")).alias("issn_l"), F.col("subject_field").alias("name")
     )
-    rows = confident(credits).join(works.select("work_id", "issn_l"), "work_id").join(fields, "issn_l")
-    return count_top_n(rows.select(*UNIT, "field"), "field", n, UNIT)
+    return _top_names(_works_per_issn(credits, works).join(fields, "issn_l"), n)
 
 
 def journal_usage_by_unit(credits: DataFrame, works: DataFrame, edges: DataFrame, by_title: DataFrame) -> DataFrame:

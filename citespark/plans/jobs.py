@@ -326,7 +326,8 @@ def distinct_cited_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_cited_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.distinct_cited_works(Catalog(spark, data_dir).edges)
+    c = Catalog(spark, data_dir)
+    return E.distinct_cited_works(C.distinct_cited_ids(c.works("work_id", "referenced_works")), c.cited)
 
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ from citespark.plans import bundles
 from citespark.plans.catalog import Catalog
 from citespark.plans.jobs import UnitReports
 from citespark.functions.columns import trimmed
-from citespark.session import path_exists
+from citespark.session import materialize, path_exists
 from citespark.sources.result_pages import read_result_pages
 from citespark.sources.schemas import JOURNAL_SOURCES
 
@@ -47,6 +47,9 @@ SUMMARY_CSV_SCHEMA = (
 )
 
 
+LISTED_COLUMNS = ["work_id", "raw_title", "publication_date", "raw_type", "raw_source_name", "issn_l", "is_oa"]
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -68,14 +71,17 @@ def build_catalogue(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     c = Catalog(spark, data_dir)
     out = out_dir.rstrip("/")
     write_table(c.works(*INGESTED_WORK_COLUMNS), f"{out}/works", partition_by="publication_year")
+    listed = c.works(*LISTED_COLUMNS).withColumn("year_of_date", F.year("publication_date"))
+    write_table(listed, f"{out}/works_by_date", partition_by="year_of_date")
     write_table(c.home_authorships, f"{out}/home_authorships")
     write_table(c.cited, f"{out}/cited_works")
     write_table(c.metadata, f"{out}/journal_metadata")
     write_table(c.by_journal_year, f"{out}/works_by_journal_year")
     write_table(c.matrix, f"{out}/citations_by_journal_year")
     matrix = spark.read.parquet(f"{out}/citations_by_journal_year")
-    write_table(C.citations_by_journal_cited_year(matrix), f"{out}/citations_by_journal_cited_year")
-    write_table(C.citations_by_journal(matrix), f"{out}/citations_by_journal")
+    rollups = materialize(C.citation_rollups(matrix), "citation_rollups")
+    write_table(rollups.where(~F.col("all_years")).drop("all_years"), f"{out}/citations_by_journal_cited_year")
+    write_table(rollups.where("all_years").drop("all_years", "cited_year"), f"{out}/citations_by_journal")
     write_csv(c.summary, f"{out}/journal_summary_csv")
     merged = J.merge_journal_metadata(read_csv(spark, f"{out}/journal_summary_csv", SUMMARY_CSV_SCHEMA), c.metadata)
     write_table(merged, f"{out}/journal_summary_merged")
@@ -94,18 +100,29 @@ def build_classification(spark: SparkSession, data_dir: str, out_dir: str, windo
     write_table(u.credits, f"{out}/unit_credits")
 
 
-def build_reports(spark: SparkSession, data_dir: str, out_dir: str, fiscal_year: int, tables: str | None = None) -> None:
-    """``tables`` is the folder that ``build_classification`` wrote, to report its credits."""
+def fiscal_year_from_tables(spark: SparkSession, catalogue: str, fiscal_year: int) -> DataFrame:
+    """The fiscal-year list from the folder that ``build_catalogue`` wrote; reads only the two calendar years it spans."""
+    works = spark.read.parquet(f"{catalogue.rstrip('/')}/works_by_date")
+    first, last = O.fiscal_year_bounds(fiscal_year)
+    return O.fiscal_year_report(works.where(F.col("year_of_date").between(first.year, last.year)), fiscal_year)
+
+
+def build_reports(
+    spark: SparkSession, data_dir: str, out_dir: str, fiscal_year: int, tables: str | None = None, catalogue: str | None = None
+) -> None:
+    """``tables`` is the folder that ``build_classification`` wrote, to report its credits, and
+    ``catalogue`` that of ``build_catalogue``, to list its works."""
     out = out_dir.rstrip("/")
     bundles.write_bundle(bundles.overview_bundle(spark, data_dir), f"{out}/overview")
     pages = bundles.department_pages_bundle(spark, data_dir, tables=tables)
     pages.write.mode("errorifexists").partitionBy("unit_kind").json(f"{out}/unit_pages")
     written = spark.read.json(f"{out}/unit_pages", schema="unit_kind string, unit_name string, document string")
     bundles.units_by_name(written).write.mode("errorifexists").text(f"{out}/units_by_name")
-    works = Catalog(spark, data_dir).works(
-        "work_id", "raw_title", "publication_date", "raw_type", "raw_source_name", "issn_l", "is_oa"
-    )
-    write_csv(O.fiscal_year_report(works, fiscal_year).orderBy("publication_date", "work_id"), f"{out}/fiscal_year_{fiscal_year}_csv")
+    if catalogue:
+        listed = fiscal_year_from_tables(spark, catalogue, fiscal_year)
+    else:
+        listed = O.fiscal_year_report(Catalog(spark, data_dir).works(*LISTED_COLUMNS), fiscal_year)
+    write_csv(listed.orderBy("publication_date", "work_id"), f"{out}/fiscal_year_{fiscal_year}_csv")
 
 
 def top_journals_from_tables(spark: SparkSession, out_dir: str, metric: str, n: int = 15) -> DataFrame:

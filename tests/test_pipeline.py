@@ -1,11 +1,13 @@
 """Written tables read back equal the jobs' results."""
 
 import json
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from citespark.plans import jobs, pipeline
+from compare import spark_rows
 from data_paths import sf_dir
 
 
@@ -28,6 +30,14 @@ def test_catalogue_round_trip(spark):
     assert totals == sorted(totals, reverse=True)
     top = pipeline.top_journals_from_tables(spark, out, "works_total")
     assert as_set(top) == as_set(jobs.top_journals_published(spark, data))
+    for rollup in (jobs.citations_by_journal, jobs.citations_by_journal_cited_year):
+        written, expected = spark.read.parquet(f"{out}/{rollup.__name__}"), rollup(spark, data)
+        assert spark_rows(written.select(*expected.columns)) == spark_rows(expected)
+    fiscal = pipeline.fiscal_year_from_tables(spark, out, 2025)
+    assert spark_rows(fiscal) == spark_rows(jobs.fiscal_year_report(spark, data, 2025)) != []
+    plan = fiscal._jdf.queryExecution().executedPlan().toString()
+    (pruned,) = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert "year_of_date" in pruned and "2024" in pruned and "2025" in pruned
 
 
 def test_top_journals_fall_back_to_per_issn_summary(spark):
