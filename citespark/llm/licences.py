@@ -26,26 +26,40 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# In the header of a source file; whole, since those of the Lesser and Affero licences differ in one word.
-_GPL_HEADER = "gnu general public license as published by the free software foundation"
-
 # Opening words of licences' standard notices: label, notice, key phrase.
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
-    ("gpl-3", "gnu general public license version 3", "general public license version 3"),
-    ("gpl-2", "gnu general public license version 2", "general public license version 2"),
-    *[
-        (f"gpl-{n}", f"{_GPL_HEADER} {either}version {n}", f"{_GPL_HEADER} {either}version {n}")
-        for n in (2, 3)
-        for either in ("either ", "")
-    ],
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
+    ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "will the authors be held liable"),
+    ("boost-1", "distributed under the boost software license version 1 0", "boost software license"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),
+    ("epl-1", "made available under the terms of the eclipse public license v1 0", "eclipse public license v1 0"),
+    ("epl-2", "made available under the terms of the eclipse public license 2 0", "eclipse public license 2 0"),
+    ("epl-2", "made available under the terms of the eclipse public license v 2 0", "eclipse public license v 2 0"),
     ("cc-by-nc", "creative commons attribution noncommercial", "creative commons attribution noncommercial"),
     ("cc-by-sa", "creative commons attribution sharealike", "creative commons attribution sharealike"),
+    ("cc0", "cc0 1 0 universal", "cc0 1 0 universal"),
+    ("cc0", "dedicated the work to the public domain by waiving all of his or her rights", "work to the public domain by waiving"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
 
+# The GNU licences' names differ in one word and their notices in a number, so these must stand whole.
+GNU_LICENCES = [
+    ("gpl-2", "general", "2"),
+    ("gpl-3", "general", "3"),
+    ("lgpl-2.1", "lesser general", "2 1"),
+    ("lgpl-3", "lesser general", "3"),
+    ("agpl-3", "affero general", "3"),
+]
+GNU_NOTICES = [
+    "gnu {} public license version {}",
+    "gnu {} public license as published by the free software foundation version {}",
+    "gnu {} public license as published by the free software foundation either version {}",
+]
+NOTICES += [(label, notice.format(name, n), notice.format(name, n)) for label, name, n in GNU_LICENCES for notice in GNU_NOTICES]
+
 RARE_WORDS = 4  # looked up for each notice
 LEAST_SHARE = 0.75  # of a notice's words that must stand in their places
 

@@ -247,7 +247,26 @@ def test_gpl_file_headers_are_found(spark):
     )
     texts = [header.format(*x) for x in [("", ", either", 3), ("", "; either", 2), ("", ";", 2), ("Lesser ", ", either", 3), ("Affero ", ", either", 3)]]
     rows = licences.scan_licences(docs_of(spark, [(i, t, None, None) for i, t in enumerate(texts)])).select("doc_id", "licence.labels")
-    assert dict(map(tuple, rows.collect())) == {0: "gpl-3", 1: "gpl-2", 2: "gpl-2", 3: "", 4: ""}
+    assert dict(map(tuple, rows.collect())) == {0: "gpl-3", 1: "gpl-2", 2: "gpl-2", 3: "lgpl-3", 4: "agpl-3"}
+
+
+@pytest.mark.parametrize(
+    ("notice", "label"),
+    [
+        ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl-2.1"),
+        ("This file is part of it. GNU Lesser General Public License, version 3.", "lgpl-3"),
+        ("the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", "agpl-3"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+        ("are made available under the terms of the Eclipse Public License 2.0 which is available at", "epl-2"),
+        ("SPDX: CC0 1.0 Universal", "cc0"),
+        ("Distributed under the Boost Software License, Version 1.0.", "boost-1"),
+        ("the General Public License, version 3, of another house", ""),
+    ],
+)
+def test_each_notice_gets_its_own_label_alone(spark, notice, label):
+    text = f"{prose(7, 40)} {notice} {prose(8, 40)}"
+    (row,) = licences.scan_licences(docs_of(spark, [(1, text, None, None)])).select("licence.*").collect()
+    assert (row["labels"], row["base_labels"], row["n_base"]) == (label, "", 0)
 
 
 def test_fingerprints_tell_edits_from_other_texts(spark):
