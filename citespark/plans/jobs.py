@@ -138,6 +138,8 @@ def core_journals(spark: SparkSession, data_dir: str, coverage: int = 80) -> Dat
 
 def related_journals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     c = Catalog(spark, data_dir)
+    # Written once: both the journal table and the lists of journals per work read the edges.
+    c.edges = materialize(C.counted_edges(c.edges).drop("cited_id"), "counted_edges")
     return _related(c.edges, c.by_title, n)
 
 

@@ -60,6 +60,23 @@ def test_related_journals_match_a_plain_count(spark):
     assert {r["issn_ls"]: r["rank"] for r in best} == {"a; a2": 1, "b": 1, "c": 1}
 
 
+def test_pairs_of_journals_are_not_shuffled(spark):
+    """Works that cite very many journals, one of which all of them cite."""
+    works = {f"W{w}": ["j000", *(f"j{(w * 7 + i) % 150 + 1:03}" for i in range(120))] for w in range(30)}
+    edges = [(w, True, j) for w, js in works.items() for j in js]
+    edges = spark.createDataFrame(edges, "citing_work_id string, resolved boolean, cited_issn_l string")
+    by_title = spark.createDataFrame([(f"j{i:03}",) for i in range(151)], "issn_ls string")
+    related = related_journals(edges, by_title, 3)
+    citing = {f"j{i:03}": {w for w, js in works.items() if f"j{i:03}" in js} for i in range(151)}
+    expected = set()
+    for a, of_a in citing.items():
+        near = sorted((-len(of_a & of_b) / len(of_a | of_b), b, len(of_a & of_b)) for b, of_b in citing.items() if b != a and of_a & of_b)
+        expected |= {(a, rank, b, both, -s) for rank, (s, b, both) in enumerate(near[:3], 1)}
+    assert {tuple(r) for r in related.collect()} == expected
+    plan = related._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(_part" in plan and "Exchange hashpartitioning(issn_ls" not in plan
+
+
 def test_lookup_file_keeps_every_row_despite_faulty_bytes(spark):
     path = os.path.join(tempfile.mkdtemp(), "names.csv")
     with open(path, "wb") as f:  # deliberately faulty, made up for the test
