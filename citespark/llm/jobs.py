@@ -18,7 +18,7 @@ from citespark.llm.language import fit_languages, identify_languages
 from citespark.llm.licences import scan_licences
 from citespark.llm.mixing import mix_sources, token_count
 from citespark.llm.nearest import nearest_vectors
-from citespark.llm.packing import pack_documents
+from citespark.llm.packing import place_documents
 from citespark.llm.quality_rules import judge_quality
 from citespark.llm.repeated_spans import remove_repeated_spans
 from citespark.llm.resampling import draw_like_target
@@ -51,8 +51,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Every document packed into training sequences of 4096 tokens."""
-    return pack_documents(_documents(spark, data_dir), tokenizer_path or default_tokenizer())
+    """The place of every document in training sequences of 4096 tokens."""
+    return place_documents(_documents(spark, data_dir), tokenizer_path or default_tokenizer())
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citespark.llm.numbering import numbered
 from citespark.session import materialize
@@ -78,12 +79,15 @@ class WordEncoder(dict):
 _encoders: dict[int, WordEncoder] = {}
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, task_words: int | None = None) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, task_words: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The token ids of every whole text, ended by ``END_ID`` and cut into pieces
     of ``capacity`` ids; only the last piece of a document may be shorter.
 
     Returns doc_id, piece (from 0), start (ids of the document before it),
-    length and ids.  A null text counts as empty: one piece with the end id.
+    length, ids and the columns ``keep`` of ``docs``.  A null text counts as empty:
+    one piece with the end id.
 
     A Python worker keeps the ids of up to ``WORD_CACHE`` words for its later tasks, some
     90 MB.  With ``task_words`` it keeps that many and frees them after each task, which
@@ -92,6 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
     end, step = END_ID.to_bytes(4, "little"), 4 * capacity
+    keep = list(keep)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if task_words:
@@ -102,19 +107,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                rows = []
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"], strict=True):
+                rows, row_of = [], []
+                for row, (doc_id, text) in enumerate(zip(part["doc_id"].to_pylist(), part["text"], strict=True)):
                     ids = encoder.encode(text.as_py() or "") + end
-                    rows += [
-                        (doc_id, i, i * capacity, len(cut) // 4, cut)
-                        for i, cut in enumerate(ids[s : s + step] for s in range(0, len(ids), step))
-                    ]
+                    cuts = [ids[s : s + step] for s in range(0, len(ids), step)]
+                    rows += [(doc_id, i, i * capacity, len(cut) // 4, cut) for i, cut in enumerate(cuts)]
+                    row_of += [row] * len(cuts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), PIECE_TYPES, strict=True)],
-                    ["doc_id", "piece", "start", "length", "ids"],
+                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), PIECE_TYPES, strict=True)]
+                    + [part[name].take(pa.array(row_of)) for name in keep],
+                    ["doc_id", "piece", "start", "length", "ids", *keep],
                 )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, PIECE_SCHEMA)
+    schema = StructType([*StructType.fromDDL(PIECE_SCHEMA), *docs.select(*keep).schema])
+    return docs.select(F.col("doc_id").cast("bigint"), "text", *keep).mapInArrow(encode, schema)
 
 
 PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
@@ -187,16 +193,40 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, task_words: int | None = None) -> DataFrame:
-    """Pack whole documents into as few sequences of ``capacity`` tokens as best fit finds.
+def place_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, task_words: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Where whole documents go in as few sequences of ``capacity`` tokens as best fit finds.
 
     Returns one row per piece: doc_id, piece, start, length, ids_crc32 (of the
-    ids as little-endian unsigned 32-bit numbers), sequence_id and offset.
-    Empty and null texts take one place, for their end id; repeated rows are
-    packed as often as they occur; no rows give no sequences.  Other columns of
-    ``docs`` are ignored.  ``task_words``: see ``token_pieces``.
+    ids as little-endian unsigned 32-bit numbers), the columns ``keep``, sequence_id
+    and offset.  Empty and null texts take one place, for their end id; repeated rows
+    are packed as often as they occur; no rows give no sequences.  ``task_words``:
+    see ``token_pieces``.
     """
-    pieces = token_pieces(docs, tokenizer_path, capacity, task_words).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
+    pieces = token_pieces(docs, tokenizer_path, capacity, task_words, keep).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *keep
     )
     return place_pieces(materialize(pieces, "packing-pieces"), capacity)
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, task_words: int | None = None) -> DataFrame:
+    """The sequences of ``place_documents`` with their contents: every piece with its
+    place and, in ``ids``, its tokens as little-endian unsigned 32-bit numbers.
+
+    The pieces of a sequence in order of ``offset`` are its tokens, without gaps.
+    Texts are encoded once to plan and again to fill the places, since ids take over
+    twice the room of the stored text: so none are stored or shuffled.  ``docs`` is
+    read twice and should be a written table; its other columns are ignored.
+    """
+    same = F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text"))  # rows with equal pieces
+    keyed = docs.select("doc_id", "text", same.alias("_same"))
+    placed = place_documents(keyed, tokenizer_path, capacity, task_words, ["_same"])
+    place = F.struct("piece", "ids_crc32", "sequence_id", "offset")
+    places = placed.groupBy("_same").agg(F.collect_list(place).alias("_places"))
+    texts = keyed.dropDuplicates(["_same"]).join(places, "_same")
+    pieces = token_pieces(texts, tokenizer_path, capacity, task_words, ["_places"])
+    own = F.filter("_places", lambda p: p["piece"] == F.col("piece"))
+    return pieces.withColumn("_place", F.explode(own)).select(
+        "doc_id", "piece", "start", "length", "_place.ids_crc32", "_place.sequence_id", "_place.offset", "ids"
+    )

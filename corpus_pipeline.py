@@ -60,7 +60,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """The training sequences: the tokens of every piece of every document, with their place."""
     _pass_few_texts(spark)
     return pack_documents(docs, default_tokenizer(), task_words=100_000)
 

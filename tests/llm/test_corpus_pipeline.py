@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
+from citespark.llm.jobs import default_tokenizer
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, language string, removed_sentences string, mix_pass string"
 ENGLISH = "the of and to in that with from which their would about there could other people little great small house".split()
@@ -56,6 +58,30 @@ def test_mixing_loses_no_document(spark, docs):
     assert {r["doc_id"] for r in stage(spark, docs, "source mixing")} == {r["doc_id"] for r in docs.collect()}
 
 
+def test_sequences_hold_the_tokens_of_every_document(spark, docs):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    long = " ".join(prose(i, ENGLISH) for i in range(60))
+    more = spark.createDataFrame([(5, "another text", "en", "web", 12), (None, long, "en", "web", len(long))] * 2, docs.columns[:5])
+    docs = docs.unionByName(more, allowMissingColumns=True)
+    sequences, found = {}, {}
+    for r in dict(pipeline.STAGES)["packing"](spark, docs, "").collect():
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["doc_id"], r["start"], np.frombuffer(r["ids"], "<u4").tolist()))
+    for pieces in sequences.values():
+        end = 0
+        for offset, doc_id, start, ids in sorted(pieces, key=lambda p: p[0]):
+            assert offset == end
+            end += len(ids)
+            found.setdefault((doc_id, start), []).append(ids)
+        assert end <= 4096
+    expected = {}
+    for r in docs.collect():
+        ids = [*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 1]
+        for start in range(0, len(ids), 4096):
+            expected.setdefault((r["doc_id"], start), []).append(ids[start : start + 4096])
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in expected.items()}
+    assert (None, 4096) in found
+
+
 def test_empty_table_stays_empty(spark, docs):
     rows = docs.limit(0)
     for _, apply in pipeline.STAGES:
