@@ -121,7 +121,9 @@ def _cleaner(min_words: int):
                 removed.append(len(np.unique(spans.sentences[s:e][gone])))
         return pa.StructArray.from_arrays([pa.array(cleaned, pa.binary()).cast(pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
-    return F.arrow_udf(clean, "text string, removed int")
+    # Spark may copy a deterministic function into a later filter and so clean every text twice,
+    # with a second Python worker for each task.
+    return F.arrow_udf(clean, "text string, removed int").asNondeterministic()
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

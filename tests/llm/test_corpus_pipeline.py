@@ -54,6 +54,11 @@ def test_shared_passage_stays_in_the_first_document(spark, docs):
     assert len(found[42]["text"].split()) < 140 and found[42]["n_chars"] == len(found[42]["text"])
 
 
+def test_every_text_is_cleaned_once(spark, docs):
+    cleaned = dict(pipeline.STAGES)["repeated passages"](spark, docs, "")
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_mixing_loses_no_document(spark, docs):
     assert {r["doc_id"] for r in stage(spark, docs, "source mixing")} == {r["doc_id"] for r in docs.collect()}
 
