@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -163,13 +164,14 @@ def _links(threshold: float):
     return links
 
 
-def _leaves(sets: DataFrame, runs: int) -> DataFrame:
-    """run, leaf, set_key and the number of blocks of each set's final bucket in
-    each run; buckets of one set are left out."""
+def _members(sets: DataFrame, runs: int) -> DataFrame:
+    """The buckets to compare: run, leaf, n (its sets) and set_key, with ``leaves``, the set's final bucket in
+    every run (0: it was alone).  Buckets of one set are left out; of those with the same members in
+    several runs, the earliest stays."""
     paths = sets.select("set_key", F.posexplode(F.slice("tokens", 1, runs)).alias("run", "token"))
     paths = paths.select("set_key", "run", F.xxhash64("run", "token").alias("leaf"), F.lit(None).cast("bigint").alias("parent_n"))
     members = [F.bit_xor(F.xxhash64(F.lit(seed), "set_key")) for seed in (1, 2)]
-    found = []
+    walked, buckets = [], []
     for level in range(1, LEVELS + 1):
         paths = materialize(paths, "similar-paths")
         sizes = paths.groupBy("run", "leaf").agg(
@@ -178,9 +180,8 @@ def _leaves(sets: DataFrame, runs: int) -> DataFrame:
         sizes = materialize(sizes.where("n > 1"), "similar-buckets")
         # A bucket that holds over half of its parent is of alike sets; splitting it further only loses pairs.
         final = F.lit(level == LEVELS) | (F.col("n") <= BUCKET_SETS) | F.coalesce(F.col("n") > F.col("parent_n") / 2, F.lit(False))
-        found.append(
-            paths.select("run", "leaf", "set_key").join(sizes.where(final).select("run", "leaf", "n", "members"), ["run", "leaf"])
-        )
+        walked.append(paths.select("run", "leaf", "set_key"))
+        buckets.append(sizes.where(final).select("run", "leaf", "n", "members"))
         large = sizes.where(~final).select("run", "leaf", F.col("n").alias("parent_n"))
         if level == LEVELS or large.isEmpty():
             break
@@ -191,10 +192,20 @@ def _leaves(sets: DataFrame, runs: int) -> DataFrame:
             .join(sets.select("set_key", "tokens"), "set_key")
             .select("set_key", "run", F.xxhash64("leaf", token).alias("leaf"), "parent_n")
         )
-    leaves = found[0]
-    for more in found[1:]:
-        leaves = leaves.union(more)
-    return leaves
+    # Few rows stand for many sets here, so repeated buckets are found before their sets are joined.
+    alike = reduce(DataFrame.union, buckets).groupBy("n", "members").agg(F.sort_array(F.collect_list(F.struct("run", "leaf"))).alias("alike"))
+    marked = alike.select("n", F.posexplode("alike").alias("place", "bucket")).select("bucket.*", "n", (F.col("place") == 0).alias("kept"))
+    of_set = (
+        reduce(DataFrame.union, walked)
+        .join(marked, ["run", "leaf"])
+        .groupBy("set_key")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("run", "leaf"))).alias("by_run"),
+            F.collect_list(F.when(F.col("kept"), F.struct("run", "leaf", "n"))).alias("kept"),
+        )
+    )
+    leaves = F.array(*[F.coalesce(F.col("by_run")[r], F.lit(0)) for r in range(runs)])
+    return of_set.select("set_key", leaves.alias("leaves"), F.explode("kept").alias("bucket")).select("bucket.*", "set_key", "leaves")
 
 
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
@@ -215,17 +226,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens")),
         "similar-classes",
     )
-    leaves = materialize(_leaves(classes, runs), "similar-leaves")
-    # Buckets of the same members in several runs are compared once, in the earliest.
-    kept = leaves.groupBy("n", "members").agg(F.min(F.struct("run", "leaf")).alias("kept")).select("kept.*", "n")
-    of_set = leaves.groupBy("set_key").agg(F.map_from_entries(F.collect_list(F.struct("run", "leaf"))).alias("by_run"))
-    of_set = of_set.select(
-        "set_key",
-        F.array(*[F.coalesce(F.col("by_run")[r], F.lit(0)) for r in range(runs)]).alias("leaves"),
-    )
-    members = materialize(
-        leaves.select("run", "leaf", "set_key").join(kept, ["run", "leaf"]).join(of_set, "set_key"), "similar-members"
-    )
+    members = materialize(_members(classes, runs), "similar-members")
     blocks = F.ceil(F.col("n") / BUCKET_SETS).cast("int")
     in_block = F.pmod(F.xxhash64("set_key"), blocks).cast("int")
     compared = (
@@ -267,6 +268,6 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
 
 def keep_one_per_class(docs: DataFrame, similar: DataFrame) -> DataFrame:
     """The documents with the smallest id of their class; of repeated rows, one."""
-    first = similar.where("class_id <=> doc_id").select(F.col("doc_id").alias("first")).distinct()
+    first = similar.where("class_id <=> doc_id").select(F.col("doc_id").alias("first"))
     rows = docs.select(F.struct("*").alias("row")).join(first, F.col("row.doc_id").eqNullSafe(F.col("first")), "left_semi")
     return rows.select("row.*").dropDuplicates(["doc_id", "text"])

@@ -106,7 +106,9 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     if not fitted.num_rows:
         return LanguageModel(np.array([UNKNOWN]), np.zeros((1, DIMENSIONS)), np.ones(DIMENSIONS), np.full(24, np.inf))
     lang = np.array(fitted["lang"].to_pylist())
-    counts = np.stack([np.frombuffer(c.as_buffer(), np.uint8) for c in fitted["counts"]])
+    counts = np.empty((fitted.num_rows, DIMENSIONS), np.uint8)
+    for i, row in enumerate(fitted["counts"]):  # one at a time: each value taken from the table is a copy
+        counts[i] = np.frombuffer(row.as_buffer(), np.uint8)
     del fitted
     idf = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + np.float32(0.05)
     # Vectors take twice the memory of their counts, so only those of one language or block exist at a time.

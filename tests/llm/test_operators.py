@@ -179,6 +179,32 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {r["class_id"] for r in found} == {0} and {r["n_links"] for r in found} == {59}
 
 
+def test_near_copies_are_found_in_few_tasks(spark):
+    """Spark's driver handles and records every task, so its memory grows with their number."""
+    texts = [prose(i % 30, 100) + f" ending{i}" for i in range(90)]
+    docs = docs_of(spark, [(i, t, None, None) for i, t in enumerate(texts)])
+    settings = {
+        "spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.minPartitionNum": "8",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    tracker = spark.sparkContext.statusTracker()
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setJobGroup("few-tasks", "near copies")
+        kept = jaccard_join.keep_one_per_class(docs, jaccard_join.similar_documents(docs)).collect()
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("few-tasks")]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    stages = [tracker.getStageInfo(s) for s in {s for j in jobs for s in j.stageIds}]
+    assert sorted(r["doc_id"] for r in kept) == list(range(30))
+    tasks = sum(s.numCompletedTasks for s in stages if s)
+    assert 0 < tasks < 1130
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(11, 60)
     texts = {1: prose(12, 100) + "\n" + passage, 2: passage + "\n" + prose(13, 100), 3: prose(14, 100), 4: f"{passage}\n{passage}"}
